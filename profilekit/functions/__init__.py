@@ -9,7 +9,16 @@ from profilekit.functions.codes import (
     suffix_flag,
     to_long_strict,
 )
-from profilekit.functions.documents import document_problem, json_number, strict_json_number
+from profilekit.functions.documents import (
+    document_problem,
+    json_number,
+    number_from_text,
+    problem_of,
+    top_level_keys,
+    value_text,
+    with_document_number,
+    with_document_problem,
+)
 from profilekit.functions.names import (
     MAKER_RULES,
     NOISE_WORDS,
@@ -66,14 +75,19 @@ __all__ = [
     "member_flag",
     "nan_to_null",
     "normalize_text",
+    "number_from_text",
+    "problem_of",
     "parse_utc",
     "remove_words",
     "scrub_nulls",
     "scrub_placeholder",
-    "strict_json_number",
     "strip_whitespace",
     "suffix_flag",
     "to_long_strict",
+    "top_level_keys",
     "valid_epoch",
+    "value_text",
     "with_canonical_maker",
+    "with_document_number",
+    "with_document_problem",
 ]

@@ -1,12 +1,15 @@
 """Settings documents: validation and reading one numeric key from a JSON object.
 
-Validation and reading are native expressions (``json_object_keys`` for the key list and the
-Variant parser for the typed value), so the check runs inside the JVM at scan speed.
+Two streaming JSON reads per document, both native: ``json_object_keys`` lists the top-level keys
+(null for text that is not a JSON object), which finds malformed documents and repeated keys;
+``get_json_object`` returns the key's value as text (numbers as written, strings unquoted, JSON
+null as SQL null), which is validated and converted. In wide projections both are computed once
+per row in their own projection (``with_document_number``/``with_document_problem``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD_KEY = "overallThreshold"
@@ -16,77 +19,93 @@ MALFORMED = "malformed"
 REPEATED_KEY = "repeated_key"
 BAD_THRESHOLD = "bad_threshold"
 
-# A string threshold must read wholly as a decimal number (plain or exponent notation, surrounding
-# spaces allowed) or as NaN or Infinity, case ignored.
-_NUMERIC_TEXT = r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*$"
-
-_NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+# A threshold must read wholly as a decimal number (plain or exponent notation, surrounding spaces
+# allowed) or as NaN or Infinity, case ignored. JSON numbers always do.
+NUMERIC_TEXT = r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _value(doc: Column, key: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(doc), f"$.{key}", "variant")
-
+def top_level_keys(doc: Column | str) -> Column:
+    """Top-level keys of a JSON object in document order, repeats kept; null if not an object."""
+    return F.json_object_keys(_col(doc))
 
-def _value_kind(value: Column) -> Column:
-    return F.schema_of_variant(value)
 
+def value_text(doc: Column | str, key: str = THRESHOLD_KEY) -> Column:
+    """The value of top-level ``key`` as text; null when missing, JSON null or unreadable."""
+    return F.get_json_object(_col(doc), f"$.{key}")
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin(list(_NUMERIC_KINDS)) | kind.startswith("DECIMAL")
 
-
-def document_problem(c: Column | str, key: str = THRESHOLD_KEY) -> Column:
-    """Why a document cannot yield ``key`` as a number, or null when it can.
+def problem_of(doc: Column | str, keys: Column | str, text: Column | str) -> Column:
+    """Why a document cannot yield a number, from its ``keys`` and its value ``text``; or null.
 
     'malformed': null, not JSON, or not one JSON object; 'repeated_key': a top-level key occurs
-    twice; 'bad_threshold': ``key`` is present, not JSON null, and neither a JSON number nor a string
-    that reads as a number. A missing key and JSON null are valid (they yield no value).
+    twice; 'bad_threshold': the key holds something other than a number or a string that reads as
+    one (booleans, objects, arrays, other text). A missing key and JSON null are valid.
     """
-    doc = _col(c)
-    keys = F.json_object_keys(doc)
+    doc, keys, text = _col(doc), _col(keys), _col(text)
     trimmed = F.trim(doc)
-    one_object = trimmed.startswith("{") & trimmed.endswith("}") & keys.isNotNull()
-    repeated = F.size(keys) != F.size(F.array_distinct(keys))
-    parsed = F.try_parse_json(doc)
-    value = _value(doc, key)
-    kind = _value_kind(value)
-    as_text = F.try_variant_get(F.try_parse_json(doc), f"$.{key}", "string")
-    good_value = (
-        value.isNull()
-        | F.is_variant_null(value)
-        | _is_number(kind)
-        | ((kind == "STRING") & as_text.rlike(_NUMERIC_TEXT))
-    )
+    braces = trimmed.startswith("{") & trimmed.endswith("}")
     return (
-        F.when(doc.isNull() | ~one_object, F.lit(MALFORMED))
-        .when(repeated, F.lit(REPEATED_KEY))
-        .when(parsed.isNull(), F.lit(MALFORMED))
-        .when(~good_value, F.lit(BAD_THRESHOLD))
+        F.when(doc.isNull() | keys.isNull() | ~braces, F.lit(MALFORMED))
+        .when(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(REPEATED_KEY))
+        .when(text.isNotNull() & ~text.rlike(NUMERIC_TEXT), F.lit(BAD_THRESHOLD))
     )
 
 
-def json_number(c: Column | str, key: str = THRESHOLD_KEY) -> Column:
-    """Top-level ``key`` of a JSON object as a double, without validation.
+def number_from_text(text: Column | str) -> Column:
+    """A value's text as a double ('NaN' gives NaN); null when missing or not numeric."""
+    text = _col(text)
+    return F.when(text.rlike(NUMERIC_TEXT), F.trim(text).try_cast("double"))
+
+
+def _with_parts(df: DataFrame, doc: str, key: str, prefix: str) -> tuple[DataFrame, Column, Column]:
+    keys, text = f"__{prefix}_keys", f"__{prefix}_text"
+    out = df.withColumns({keys: top_level_keys(F.col(doc)), text: value_text(F.col(doc), key)})
+    return out, F.col(keys), F.col(text)
 
-    A JSON number or a string holding a number gives its value ('NaN' gives NaN); a missing key,
-    JSON null or an unreadable value gives null.
+
+def with_document_number(
+    df: DataFrame,
+    doc: str,
+    output: str,
+    key: str = THRESHOLD_KEY,
+    strict: bool = True,
+    problem: str | None = None,
+    what: str = "settings document",
+) -> DataFrame:
+    """``df`` with ``output`` = top-level ``key`` of the JSON document in ``doc`` as a double.
+
+    With ``strict`` an invalid document fails the query (only rows of ``df`` are checked, so callers
+    choose rows first). With ``problem`` the reason a document is invalid, or null, is added too.
     """
-    doc = _col(c)
-    value = _value(doc, key)
-    kind = _value_kind(value)
-    as_text = F.try_variant_get(F.try_parse_json(doc), f"$.{key}", "string")
-    return (
-        F.when(_is_number(kind), F.try_variant_get(F.try_parse_json(doc), f"$.{key}", "double"))
-        .when((kind == "STRING") & as_text.rlike(_NUMERIC_TEXT), F.trim(as_text).try_cast("double"))
+    parts, keys, text = _with_parts(df, doc, key, output)
+    reason = problem_of(F.col(doc), keys, text)
+    value = number_from_text(text)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit(f"invalid {what}: "), reason)).cast("double")
+        value = F.when(reason.isNotNull(), failure).otherwise(value)
+    columns = {output: value}
+    if problem:
+        columns[problem] = reason
+    return parts.withColumns(columns).drop(f"__{output}_keys", f"__{output}_text")
+
+
+def with_document_problem(df: DataFrame, doc: str, output: str, key: str = THRESHOLD_KEY) -> DataFrame:
+    """``df`` with ``output`` = why the document in ``doc`` cannot yield ``key``, or null."""
+    parts, keys, text = _with_parts(df, doc, key, output)
+    return parts.withColumn(output, problem_of(F.col(doc), keys, text)).drop(
+        f"__{output}_keys", f"__{output}_text"
     )
 
 
-def strict_json_number(c: Column | str, key: str = THRESHOLD_KEY, what: str = "settings document") -> Column:
-    """Like ``json_number`` but fails the query on a document ``document_problem`` rejects."""
-    problem = document_problem(c, key)
-    message = F.concat(F.lit(f"invalid {what}: "), problem)
-    return F.when(problem.isNotNull(), F.raise_error(message).cast("double")).otherwise(json_number(c, key))
+def document_problem(c: Column | str, key: str = THRESHOLD_KEY) -> Column:
+    """``problem_of`` as one expression."""
+    return problem_of(c, top_level_keys(c), value_text(c, key))
+
+
+def json_number(c: Column | str, key: str = THRESHOLD_KEY) -> Column:
+    """Top-level ``key`` of a JSON document as a double, without validation."""
+    return number_from_text(value_text(c, key))

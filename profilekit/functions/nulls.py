@@ -24,8 +24,15 @@ def strip_whitespace(c: Column | str) -> Column:
 
 
 def is_placeholder(c: Column | str, tokens: Iterable[str] = PLACEHOLDERS) -> Column:
-    """True where a string is blank or, after stripping, exactly one of ``tokens``; null for null."""
-    return strip_whitespace(c).isin(list(tokens))
+    """True where a string is blank or, after stripping, exactly one of ``tokens``; null for null.
+
+    Only a value that begins or ends with whitespace can change when stripped, so the (costlier)
+    Unicode strip runs just for those; every other value is compared as it is.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    spaces = list(UNICODE_WHITESPACE)
+    padded = F.substring(col, 1, 1).isin(spaces) | F.substring(col, -1, 1).isin(spaces)
+    return F.when(padded, strip_whitespace(col)).otherwise(col).isin(list(tokens))
 
 
 def scrub_placeholder(c: Column | str, tokens: Iterable[str] = PLACEHOLDERS) -> Column:

@@ -32,7 +32,7 @@ from profilekit.functions.codes import (
     suffix_flag,
     to_long_strict,
 )
-from profilekit.functions.documents import json_number, strict_json_number
+from profilekit.functions.documents import with_document_number
 from profilekit.functions.names import MAKER_RULES, NOISE_WORDS, MakerRule, with_canonical_maker
 from profilekit.functions.nulls import PLACEHOLDERS, scrub_nulls
 from profilekit.functions.times import epoch_to_local, epoch_to_timestamp, instant_literal
@@ -160,9 +160,7 @@ def latest_settings(history: DataFrame, strict: bool = True) -> DataFrame:
     With ``strict`` a chosen document that is malformed, repeats a key or holds a non-numeric
     threshold fails the job; documents of rows that are not chosen never matter.
     """
-    chosen = chosen_settings(history)
-    read = strict_json_number if strict else json_number
-    return chosen.withColumn("overallThreshold", read(F.col("algo_params")))
+    return with_document_number(chosen_settings(history), "algo_params", "overallThreshold", strict=strict)
 
 
 def device_thresholds(history: DataFrame, config: ProfileConfig = ProfileConfig()) -> DataFrame:

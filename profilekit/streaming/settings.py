@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.functions.codes import DEFAULT_THRESHOLD, fill_default
-from profilekit.functions.documents import strict_json_number
+from profilekit.functions.documents import with_document_number
 from profilekit.operators.joins import key_match
 from profilekit.operators.versions import latest_per_key, newest
 from profilekit.plans.profile import SETTINGS_ORDER
@@ -94,7 +94,7 @@ def current_settings(spark: SparkSession, root: str) -> DataFrame:
     """The maintained settings row per device key, with its threshold read strictly."""
     changes = spark.read.parquet(f"{root}/devices")
     latest = latest_per_key(changes, ["uniqueid"], [newest("batch_id")]).drop("batch_id")
-    return latest.select(*SETTINGS_COLUMNS, strict_json_number(F.col("algo_params")).alias("overallThreshold"))
+    return with_document_number(latest.select(*SETTINGS_COLUMNS), "algo_params", "overallThreshold")
 
 
 def current_vehicle_thresholds(
@@ -106,7 +106,8 @@ def current_vehicle_thresholds(
         F.col("entityId").alias("__id"), "algo_params"
     )
     joined = vehicles.select("entityId", "deviceUniqueId_fk").join(latest, F.col("entityId") == F.col("__id"), "left")
-    threshold = fill_default(strict_json_number(F.col("algo_params")), default)
+    joined = with_document_number(joined, "algo_params", "__threshold")
+    threshold = fill_default(F.col("__threshold"), default)
     return joined.select(
         "entityId",
         "deviceUniqueId_fk",
