@@ -38,7 +38,7 @@ def settings_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isFile():
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         # A single-file table: watch its folder for that file name only.
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
