@@ -370,21 +370,43 @@ def build_profile(spark: SparkSession, source_dir: str, run_ts: datetime | None
 def profile_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Control totals of the profile row set: rows, distinct vehicles, spreadsheet rows, threshold sum.
 
-    Computed on the same plan as the profile; Catalyst prunes every column the totals do not use.
+    Derived independently of the profile build, so it cross-checks a refresh: per vehicle, the
+    number of partner client records c, calibration rows f (at least one) and device registrations
+    d (at least one) give c x f x d profile rows. Every lookup is first reduced to one row per key,
+    so the fan-out rows are counted without ever being produced, and a hot key is combined
+    map-side.
     """
-    rows = P.build_profile(load_sources(spark, source_dir), CONFIG).select(
-        "entityId", "calibration_file_encoded", "overallThreshold"
+    t = load_sources(spark, source_dir)
+    vehicles = t.entities.select("entityId", "clientLoginId", "deviceUniqueId_fk")
+    logins = P.partner_clients(t.client_details, CONFIG.partner_id).groupBy(F.col("loginId").alias("__login")).agg(
+        F.count(F.lit(1)).alias("c")
     )
-    per_vehicle = rows.groupBy("entityId").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("calibration_file_encoded").alias("x"),
-        F.sum("overallThreshold").alias("t"),
+    calibrations = t.fuel_calibration_detail.where(F.col("vehicleId").isNotNull()).groupBy(
+        F.col("vehicleId").alias("entityId")
+    ).agg(F.count(F.lit(1)).alias("f"), F.sum(suffix_flag(F.col("calibration_filename"))).alias("x"))
+    registrations = t.device_details.groupBy(F.col("uniqueDeviceId").alias("__device")).agg(
+        F.count(F.lit(1)).alias("d")
+    )
+    thresholds = P.device_thresholds(t.vehicle_algo_details, CONFIG)
+
+    fk = F.col("deviceUniqueId_fk")
+    per_vehicle = (
+        vehicles.join(logins, key_match(F.col("clientLoginId"), F.col("__login"), True), "inner")
+        .join(calibrations, "entityId", "left")
+        .join(registrations, key_match(fk, F.col("__device"), True), "left")
+        .join(thresholds, key_match(fk, F.col("uniqueid"), True), "left")
+        .select(
+            "entityId",
+            (F.col("c") * F.greatest(F.coalesce(F.col("f"), F.lit(0)), F.lit(1)) * F.coalesce(F.col("d"), F.lit(1))).alias("rows"),
+            (F.col("c") * F.coalesce(F.col("x"), F.lit(0)) * F.coalesce(F.col("d"), F.lit(1))).alias("xlsx"),
+            F.coalesce(F.col("overallThreshold"), F.lit(CONFIG.default_threshold)).alias("threshold"),
+        )
     )
     return per_vehicle.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("profile_rows"),
-        F.count(F.lit(1)).alias("distinct_entities"),
-        F.coalesce(F.sum("x"), F.lit(0)).cast("long").alias("rows_calibration_xlsx"),
-        F.coalesce(F.sum("t"), F.lit(0.0)).alias("threshold_sum"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("profile_rows"),
+        F.count_distinct("entityId").alias("distinct_entities"),
+        F.coalesce(F.sum("xlsx"), F.lit(0)).cast("long").alias("rows_calibration_xlsx"),
+        F.coalesce(F.sum(F.col("rows") * F.col("threshold")), F.lit(0.0)).alias("threshold_sum"),
     )
 
 

@@ -110,3 +110,22 @@ def test_publish_refuses_empty_and_keeps_target(spark, scratch):
     with pytest.raises(EmptyResultError):
         full_refresh(spark.range(0), target, f"{scratch}/staging")
     assert spark.read.parquet(target).count() == 3
+
+
+def test_control_totals_agree_with_the_built_profile(spark, data_dir):
+    from profilekit.plans import jobs
+    from profilekit.sources.tables import load_sources
+
+    data = f"{data_dir}/sf0.001"
+    totals = jobs.profile_control_totals(spark, data).first()
+    profile = P.build_profile(load_sources(spark, data))
+    direct = profile.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("entityId").alias("vehicles"),
+        F.sum("calibration_file_encoded").alias("xlsx"),
+        F.sum("overallThreshold").alias("threshold"),
+    ).first()
+    assert totals["profile_rows"] == direct["rows"]
+    assert totals["distinct_entities"] == direct["vehicles"]
+    assert totals["rows_calibration_xlsx"] == direct["xlsx"]
+    assert abs(totals["threshold_sum"] - direct["threshold"]) < 1e-6
