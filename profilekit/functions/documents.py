@@ -21,7 +21,7 @@ BAD_THRESHOLD = "bad_threshold"
 
 # A threshold must read wholly as a decimal number (plain or exponent notation, surrounding spaces
 # allowed) or as NaN or Infinity, case ignored. JSON numbers always do.
-NUMERIC_TEXT = r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*$"
+NUMERIC_TEXT = r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?infinity)\s*$"
 
 
 def _col(c: Column | str) -> Column:

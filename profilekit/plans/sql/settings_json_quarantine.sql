@@ -5,6 +5,6 @@ SELECT uniqueid, updated_at, created_at, algo_params, reason FROM (
     WHEN len(json_keys(algo_params)) <> len(list_distinct(json_keys(algo_params))) THEN 'repeated_key'
     WHEN json_extract(algo_params, '$.overallThreshold') IS NOT NULL AND json_type(json_extract(algo_params, '$.overallThreshold')) <> 'NULL'
          AND json_type(json_extract(algo_params, '$.overallThreshold')) NOT IN ('BIGINT','UBIGINT','DOUBLE','HUGEINT')
-         AND NOT (json_type(json_extract(algo_params, '$.overallThreshold')) = 'VARCHAR' AND regexp_full_match(json_extract_string(algo_params, '$.overallThreshold'), '(?i)\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*'))
+         AND NOT (json_type(json_extract(algo_params, '$.overallThreshold')) = 'VARCHAR' AND regexp_full_match(json_extract_string(algo_params, '$.overallThreshold'), '(?i)\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?infinity)\s*'))
       THEN 'bad_threshold' END AS reason
   FROM vehicle_algo_details) WHERE reason IS NOT NULL

@@ -135,6 +135,8 @@ def test_thresholds(spark):
         ('{"overallThreshold":"null"}', "bad_threshold"),
         ('{"overallThreshold":" 1e3 "}', None),
         ('{"overallThreshold":"-Infinity"}', None),
+        ('{"overallThreshold":"inf"}', "bad_threshold"),
+        ('{"overallThreshold":" nan "}', None),
         ('{"overallThreshold":null}', None),
         ("{}", None),
     ],
