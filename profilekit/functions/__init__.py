@@ -23,6 +23,7 @@ from profilekit.functions.names import (
     MAKER_RULES,
     NOISE_WORDS,
     MakerRule,
+    any_rule_matches,
     canonical_from_tokens,
     canonical_maker,
     maker_tokens,
@@ -60,6 +61,7 @@ __all__ = [
     "STATUS_LABELS",
     "UNICODE_WHITESPACE",
     "MakerRule",
+    "any_rule_matches",
     "canonical_from_tokens",
     "canonical_maker",
     "document_problem",

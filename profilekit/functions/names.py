@@ -89,6 +89,15 @@ def maker_tokens(c: Column | str, words: Iterable[str] = NOISE_WORDS) -> Column:
     return remove_words(normalize_text(c), words)
 
 
+def any_rule_matches(text: Column | str, rules: Sequence[MakerRule] = MAKER_RULES) -> Column:
+    """True when some maker rule holds on the noise-free text; null for null text."""
+    text = _col(text)
+    matched = F.lit(False)
+    for rule in rules:
+        matched = matched | rule.condition(text)
+    return F.when(text.isNotNull(), matched)
+
+
 def canonical_from_tokens(text: Column | str, rules: Sequence[MakerRule] = MAKER_RULES) -> Column:
     """Canonical maker of noise-free maker text: the first matching rule, else the first word."""
     text = _col(text)

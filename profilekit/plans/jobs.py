@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.functions.codes import map_codes, member_flag, suffix_flag
-from profilekit.functions.names import maker_tokens, with_canonical_maker
+from profilekit.functions.names import any_rule_matches, canonical_from_tokens, maker_tokens, with_canonical_maker
 from profilekit.functions.nulls import nan_to_null, scrub_nulls, scrub_placeholder
 from profilekit.functions.times import epoch_to_local, epoch_to_timestamp, valid_epoch
 from profilekit.operators.joins import enrich, key_match
@@ -61,6 +61,24 @@ def maker_mapping_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return named.select("makerDescription", scrub_placeholder(F.col("maker")).alias("maker"), "vehicles")
 
 
+def maker_unmapped_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw maker spellings that no maker rule recognises, with their fallback maker and vehicles.
+
+    These spellings get the first remaining word as their maker; their vehicle counts show where a
+    new rule would clean the most profile rows.
+    """
+    e = _read(spark, source_dir, "entities")
+    counts = e.groupBy("makerDescription").agg(F.count(F.lit(1)).alias("vehicles"))
+    tokens = counts.withColumn("maker_tokens", maker_tokens(F.col("makerDescription")))
+    unmatched = tokens.where(~any_rule_matches(F.col("maker_tokens")))
+    return unmatched.select(
+        "makerDescription",
+        "maker_tokens",
+        scrub_placeholder(canonical_from_tokens(F.col("maker_tokens"))).alias("maker"),
+        "vehicles",
+    )
+
+
 def scrubbed_client_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """The client table with every placeholder string turned into null."""
     return scrub_nulls(_read(spark, source_dir, "client_details"))

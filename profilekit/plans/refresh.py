@@ -59,6 +59,7 @@ def refresh_profile(
     target_root: str | None = None,
     run_ts: datetime | None = None,
     config: P.ProfileConfig = P.ProfileConfig(),
+    second_source_dir: str | None = None,
 ) -> DataFrame:
     """Extract all sources, build the profile, replace the profile target, append a checkpoint.
 
@@ -70,7 +71,7 @@ def refresh_profile(
     root = (target_root or f"{work_dir(spark)}/warehouse").rstrip("/")
     staging = run_folder(spark, "staging")
 
-    sources = load_sources(spark, source_dir)
+    sources = load_sources(spark, source_dir, second_source_dir)
     snapshot = stage(snapshot_entities(sources.entities), f"{staging}/entities")
     tables = sources.with_table("entities", snapshot)
 

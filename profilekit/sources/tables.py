@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from profilekit.sources.schemas import SOURCE_TABLES, schema_of
+from profilekit.sources.schemas import SECOND_DATABASE_TABLES, SOURCE_TABLES, schema_of
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -121,6 +121,13 @@ class SourceTables:
         return replace(self, **{name: df})
 
 
-def load_sources(spark: SparkSession, source_dir: str) -> SourceTables:
-    """All nine tables from a folder of Parquet snapshots, each with its declared schema."""
-    return SourceTables(**{name: read_table(spark, source_dir, name) for name in SOURCE_TABLES})
+def load_sources(spark: SparkSession, source_dir: str, second_source_dir: str | None = None) -> SourceTables:
+    """All nine tables from folders of Parquet snapshots, each with its declared schema.
+
+    The tables of the second database (staff users and the settings history) are read from
+    ``second_source_dir`` when given, else from ``source_dir`` as well.
+    """
+    second = second_source_dir or source_dir
+    return SourceTables(
+        **{name: read_table(spark, second if name in SECOND_DATABASE_TABLES else source_dir, name) for name in SOURCE_TABLES}
+    )
