@@ -271,7 +271,7 @@ def calibration_dimension(fuel: DataFrame, config: ProfileConfig = ProfileConfig
 
 
 def profile_bridges(t: SourceTables, config: ProfileConfig) -> dict[str, DataFrame]:
-    """The four lookups resolved on narrow vehicle keys, each keyed by ``entityId``."""
+    """The lookups resolved on narrow vehicle keys, each keyed by ``entityId``."""
     keys = t.entities.select("entityId", "clientLoginId", "simId", "deviceUniqueId_fk")
     nulls = config.match_null_keys
 
@@ -299,30 +299,31 @@ def profile_bridges(t: SourceTables, config: ProfileConfig) -> dict[str, DataFra
         sim_carriers(t.sim_details, t.service_providers, config), "simId", "left"
     ).select("entityId", "service_provider_name")
 
+    # Registrations and settings are two separate bridges, each re-keyed by entityId right after
+    # its join: a hot device key (null, or shared by many vehicles) then sits in a standalone join
+    # whose skewed partition adaptive execution can split without breaking a downstream layout.
+    fk = F.col("deviceUniqueId_fk")
     devices = device_dimension(t.device_details, t.device_models, config).select(
         F.col("id").alias("deviceId"), F.col("uniqueDeviceId").alias("__device_key"), "model_name", "devicetype"
     )
+    device = (
+        keys.select("entityId", "deviceUniqueId_fk")
+        .join(devices, key_match(fk, F.col("__device_key"), nulls), "left")
+        .select("entityId", "deviceId", "model_name", "devicetype")
+    )
     thresholds = device_thresholds(t.vehicle_algo_details, config).select(
         F.col("uniqueid").alias("__settings_key"), "overallThreshold"
     )
-    fk = F.col("deviceUniqueId_fk")
-    device = (
+    settings = (
         keys.select("entityId", "deviceUniqueId_fk")
-        .join(devices, key_match(fk, F.col("__device_key"), nulls), "left")
-        .join(thresholds, key_match(fk, F.col("__settings_key"), nulls), "left")
-        .select(
-            "entityId",
-            "deviceId",
-            "model_name",
-            "devicetype",
-            F.coalesce(F.col("overallThreshold"), F.lit(float(config.default_threshold))).alias("overallThreshold"),
-        )
+        .join(thresholds, key_match(fk, F.col("__settings_key"), nulls), "inner")
+        .select("entityId", "overallThreshold")
     )
 
     calibration = t.fuel_calibration_detail.select(
         F.col("vehicleId").alias("entityId"), F.col("id").alias("fuelCalibrationId"), *CALIBRATION_COLUMNS
     ).where(F.col("entityId").isNotNull())
-    return {"client": client, "carrier": carrier, "device": device, "calibration": calibration}
+    return {"client": client, "carrier": carrier, "device": device, "settings": settings, "calibration": calibration}
 
 
 def build_profile(
@@ -340,6 +341,8 @@ def build_profile(
         .join(bridges["carrier"], "entityId", "left")
         .join(bridges["calibration"], "entityId", "left")
         .join(bridges["device"], "entityId", "left")
+        .join(bridges["settings"], "entityId", "left")
+        .withColumn("overallThreshold", F.coalesce(F.col("overallThreshold"), F.lit(float(config.default_threshold))))
     )
 
     # Values derived from raw text, before placeholder cleaning.
