@@ -36,8 +36,10 @@ def _sortable(df: DataFrame, order: Order) -> Column:
     dtype = df.schema[order.column].dataType
     if not order.descending:
         return col
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return -F.unix_micros(col.cast("timestamp")) if isinstance(dtype, TimestampNTZType) else -F.unix_micros(col)
+    if isinstance(dtype, TimestampType):
+        return -F.unix_micros(col)
+    if isinstance(dtype, TimestampNTZType):
+        return -F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), col)
     if isinstance(dtype, DateType):
         return -F.unix_date(col)
     if isinstance(dtype, NumericType):

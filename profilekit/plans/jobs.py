@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from profilekit.functions.codes import map_codes, member_flag, suffix_flag
 from profilekit.functions.names import any_rule_matches, canonical_from_tokens, maker_tokens, with_canonical_maker
 from profilekit.functions.nulls import nan_to_null, scrub_nulls, scrub_placeholder
-from profilekit.functions.times import epoch_to_local, epoch_to_timestamp, valid_epoch
+from profilekit.functions.times import epoch_to_local, epoch_to_timestamp, instant_literal, valid_epoch
 from profilekit.operators.joins import enrich, key_match
 from profilekit.operators.versions import latest_per_key, newest, oldest
 from profilekit.plans import profile as P
+from profilekit.plans import publish, quality
+from profilekit.plans.publish import run_timestamp
 from profilekit.sources.tables import load_sources, read_table
 
 CONFIG = P.ProfileConfig()
@@ -380,8 +382,6 @@ def duplicate_device_registrations(spark: SparkSession, source_dir: str) -> Data
 
 def build_profile(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The full vehicle profile (85 columns plus the two audit columns) from the nine sources."""
-    from profilekit.plans.publish import run_timestamp
-
     return P.build_profile(load_sources(spark, source_dir), CONFIG, run_ts or run_timestamp())
 
 
@@ -430,8 +430,6 @@ def profile_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def changed_vehicles_since_mark(spark: SparkSession, source_dir: str, mark: datetime = DEFAULT_MARK) -> DataFrame:
     """Vehicles updated strictly after ``mark`` (an instant); invalid update times are excluded."""
-    from profilekit.functions.times import instant_literal
-
     e = _read(spark, source_dir, "entities")
     updated = epoch_to_timestamp(F.col("updatedAt"))
     return e.where(updated > instant_literal(mark)).select(
@@ -441,16 +439,12 @@ def changed_vehicles_since_mark(spark: SparkSession, source_dir: str, mark: date
 
 def high_water_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     """The greatest valid vehicle update instant over all vehicles."""
-    from profilekit.plans.publish import high_water_mark as mark
-
-    return mark(_read(spark, source_dir, "entities"))
+    return publish.high_water_mark(_read(spark, source_dir, "entities"))
 
 
 def source_row_counts(spark: SparkSession, source_dir: str, partner_id: int = P.PARTNER_ID) -> DataFrame:
     """Rows fetched per source table; the client table counts the partner's rows only."""
-    from profilekit.plans.quality import row_counts
-
     tables = dict(load_sources(spark, source_dir).items())
     tables["client_details"] = P.partner_clients(tables["client_details"], partner_id)
-    return row_counts(tables)
+    return quality.row_counts(tables)
 

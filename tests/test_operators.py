@@ -91,3 +91,22 @@ def test_profile_plan_is_native_and_pruned(spark, data_dir):
         assert "chassisNumber" not in plan and "polynomialEquation" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_resolve_label_replaces_ids_and_nulls_unknown_ones(spark):
+    from profilekit.operators import resolve_label
+
+    clients = spark.createDataFrame([(1, 10), (2, 99), (3, None)], "id bigint, manager bigint")
+    users = spark.createDataFrame([(10, "asha")], "uid bigint, name string")
+    out = resolve_label(clients, "manager", users, "uid", "name")
+    assert out.columns == ["id", "manager"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "asha"), (2, None), (3, None)]
+    kept = resolve_label(clients, "manager", users, "uid", "name", output="manager_name")
+    assert kept.columns == ["id", "manager", "manager_name"]
+
+
+def test_latest_per_key_orders_local_times_newest_first(spark):
+    df = spark.createDataFrame([("k", "2024-01-01 00:00:00"), ("k", "2024-06-01 00:00:00"), ("k", None)], "k string, t string")
+    df = df.withColumn("t", F.col("t").cast("timestamp_ntz"))
+    got = latest_per_key(df, ["k"], [newest("t")]).first()
+    assert str(got["t"]) == "2024-06-01 00:00:00"
