@@ -1,5 +1,5 @@
 -- Settings rows whose document cannot yield a threshold, with the reason.
-SELECT uniqueid, updated_at, created_at, algo_params, reason FROM (
+SELECT uniqueid, updated_at AT TIME ZONE 'UTC' AS updated_at, created_at AT TIME ZONE 'UTC' AS created_at, algo_params, reason FROM (
   SELECT *, CASE
     WHEN algo_params IS NULL OR NOT json_valid(algo_params) OR json_type(algo_params) <> 'OBJECT' THEN 'malformed'
     WHEN len(json_keys(algo_params)) <> len(list_distinct(json_keys(algo_params))) THEN 'repeated_key'
