@@ -4,6 +4,7 @@ from profilekit.sources.schemas import SCHEMAS, schema_of
 from profilekit.sources.tables import (
     SourceTables,
     conform,
+    jdbc_bounds,
     load_sources,
     read_jdbc_query,
     read_jdbc_table,
@@ -14,6 +15,7 @@ __all__ = [
     "SCHEMAS",
     "SourceTables",
     "conform",
+    "jdbc_bounds",
     "load_sources",
     "read_jdbc_query",
     "read_jdbc_table",

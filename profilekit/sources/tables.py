@@ -60,6 +60,20 @@ def read_jdbc_table(
     return conform(df, schema_of(base)) if _declared(base) else df
 
 
+def jdbc_bounds(
+    spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str] | None = None
+) -> tuple[int | None, int | None]:
+    """Smallest and largest value of an integer column, computed inside the database.
+
+    Used to cut a table into ``numPartitions`` equal ranges for ``read_jdbc_table``; only the one
+    aggregate row travels.
+    """
+    bounds = read_jdbc_query(
+        spark, url, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}", properties
+    ).first()
+    return bounds["lo"], bounds["hi"]
+
+
 def read_jdbc_query(
     spark: SparkSession,
     url: str,
