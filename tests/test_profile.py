@@ -129,3 +129,15 @@ def test_control_totals_agree_with_the_built_profile(spark, data_dir):
     assert totals["distinct_entities"] == direct["vehicles"]
     assert totals["rows_calibration_xlsx"] == direct["xlsx"]
     assert abs(totals["threshold_sum"] - direct["threshold"]) < 1e-6
+
+
+def test_profile_accepts_empty_lookup_tables(spark):
+    tables = golden_tables(spark)
+    for name in ("fuel_calibration_detail", "vehicle_algo_details", "device_details", "users", "sim_details"):
+        df = getattr(tables, name)
+        tables = tables.with_table(name, df.where(F.lit(False)))
+    rows = P.build_profile(tables, CONFIG, RUN).orderBy("entityId").collect()
+    assert [r["entityId"] for r in rows] == [1, 2, 3, 4]
+    assert {r["overallThreshold"] for r in rows} == {12.0}
+    assert {r["calibration_file_encoded"] for r in rows} == {0}
+    assert {r["zonalManager_client"] for r in rows} == {None}
