@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Row bound under which a lookup table may be broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
@@ -32,6 +33,50 @@ def key_match(left: Column, right: Column, match_nulls: bool) -> Column:
     return left.eqNullSafe(right) if match_nulls else left == right
 
 
+def key_pair_names(key: str) -> tuple[str, str]:
+    """Names of the null-safe key pair of ``key``: its value with nulls replaced, and a null flag."""
+    return f"__{key}_v", f"__{key}_n"
+
+
+def with_key_pair(df: DataFrame, key: str, name: str | None = None) -> DataFrame:
+    """``df`` with the null-safe key pair of column ``key`` (named after ``name``, default ``key``).
+
+    The pair (value with nulls replaced by a typed default, is-null flag) is equal for two rows
+    exactly when their keys are equal or both null, and it is the form Spark itself hashes for
+    ``<=>`` joins. Grouping by the pair and joining on it lets a join reuse the grouping's
+    partitioning instead of shuffling the grouped side again. Existing pair columns are kept.
+    """
+    value, is_null = key_pair_names(name or key)
+    if value in df.columns:
+        return df
+    col = F.col(f"`{key}`")
+    dtype = df.schema[key].dataType
+    default = F.lit("") if isinstance(dtype, StringType) else F.lit(0).cast(dtype)
+    return df.withColumns({value: F.coalesce(col, default), is_null: col.isNull()})
+
+
+def null_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "left",
+    keep_left_pair: bool = False,
+) -> DataFrame:
+    """Join on ``left_key <=> right_key`` through key pairs; the pair columns are dropped after.
+
+    A side that already carries the pair of its key (for example a grouping by it) keeps its
+    partitioning; only the other side is shuffled. With ``keep_left_pair`` the left pair stays, so
+    a following null-safe join on the same left key reuses this join's partitioning.
+    """
+    lv, ln = key_pair_names("l_" + left_key)
+    rv, rn = key_pair_names(right_key)
+    l = with_key_pair(left, left_key, "l_" + left_key)
+    r = with_key_pair(right, right_key)
+    joined = l.join(r, (F.col(lv) == F.col(rv)) & (F.col(ln) == F.col(rn)), how)
+    return joined.drop(rv, rn) if keep_left_pair else joined.drop(lv, ln, rv, rn)
+
+
 def with_suffix(right: DataFrame, left: DataFrame, suffix: str, keep: Iterable[str] = ()) -> DataFrame:
     """Rename the columns of ``right`` that clash with ``left`` by appending ``suffix``."""
     keep = set(keep)

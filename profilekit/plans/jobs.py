@@ -17,7 +17,7 @@ from profilekit.functions.codes import map_codes, member_flag, suffix_flag
 from profilekit.functions.names import any_rule_matches, canonical_from_tokens, maker_tokens, with_canonical_maker
 from profilekit.functions.nulls import nan_to_null, scrub_nulls, scrub_placeholder
 from profilekit.functions.times import epoch_to_local, epoch_to_timestamp, instant_literal, valid_epoch
-from profilekit.operators.joins import enrich, key_match
+from profilekit.operators.joins import enrich, key_match, key_pair_names, with_key_pair
 from profilekit.operators.versions import latest_per_key, newest, oldest
 from profilekit.plans import profile as P
 from profilekit.plans import publish, quality
@@ -34,6 +34,12 @@ def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_table(spark, source_dir, table)
 
 
+def _grouped_by_pair(df: DataFrame, key: str, name: str | None = None):
+    """``df`` grouped by the null-safe pair of ``key`` (null keys one group), ready to ``agg``."""
+    value, is_null = key_pair_names(name or key)
+    return with_key_pair(df, key, name).groupBy(value, is_null)
+
+
 # ---------------------------------------------------------------------------------------------
 # Cleaning views
 
@@ -361,19 +367,26 @@ def calibration_fanout_vehicles(spark: SparkSession, source_dir: str) -> DataFra
 
 def duplicate_device_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Device keys registered twice or more, with how many vehicles each would multiply."""
+    value, is_null = key_pair_names("uniqueDeviceId")
     repeated = (
-        _read(spark, source_dir, "device_details")
-        .groupBy("uniqueDeviceId")
+        _grouped_by_pair(_read(spark, source_dir, "device_details"), "uniqueDeviceId")
         .agg(F.count(F.lit(1)).alias("registrations"))
         .where(F.col("registrations") >= 2)
     )
+    # Vehicles per device key, grouped by the same key pair: the join needs no further shuffle.
     per_key = (
-        _read(spark, source_dir, "entities")
-        .groupBy(F.col("deviceUniqueId_fk").alias("__key"))
+        _grouped_by_pair(_read(spark, source_dir, "entities"), "deviceUniqueId_fk", "uniqueDeviceId")
         .agg(F.count(F.lit(1)).alias("__vehicles"))
+        .withColumnsRenamed({value: "__kv", is_null: "__kn"})
+    )
+    joined = repeated.join(
+        per_key, (F.col(value) == F.col("__kv")) & (F.col(is_null) == F.col("__kn")), "left"
+    )
+    return joined.select(
+        F.when(~F.col(is_null), F.col(value)).alias("uniqueDeviceId"),
+        "registrations",
+        F.coalesce(F.col("__vehicles"), F.lit(0)).alias("vehicles"),
     )
-    joined = repeated.join(per_key, key_match(F.col("uniqueDeviceId"), F.col("__key"), True), "left")
-    return joined.select("uniqueDeviceId", "registrations", F.coalesce(F.col("__vehicles"), F.lit(0)).alias("vehicles"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -407,6 +420,8 @@ def profile_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     thresholds = P.device_thresholds(t.vehicle_algo_details, CONFIG)
 
+    # The vehicle side may hold hot keys (one large fleet, null or shared device keys), so each join
+    # keeps Spark's own null-safe shuffle on both sides, where adaptive execution can split them.
     fk = F.col("deviceUniqueId_fk")
     per_vehicle = (
         vehicles.join(logins, key_match(F.col("clientLoginId"), F.col("__login"), True), "inner")

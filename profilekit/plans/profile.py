@@ -147,20 +147,25 @@ def partner_clients(clients: DataFrame, partner_id: int = PARTNER_ID) -> DataFra
 SETTINGS_ORDER = (newest("updated_at"), oldest("created_at"), oldest("algo_params"))
 
 
-def chosen_settings(history: DataFrame) -> DataFrame:
+def chosen_settings(history: DataFrame, keep_key_pair: bool = False) -> DataFrame:
     """One settings row per device key (null keys one group): newest update, then oldest creation,
-    nulls last in both, then the smallest document. The row is chosen before its document is read."""
+    nulls last in both, then the smallest document. The row is chosen before its document is read.
+
+    With ``keep_key_pair`` the rows are grouped by the key's null-safe pair, which stays in the
+    output for a following ``null_safe_join`` on ``uniqueid``.
+    """
     rows = history.select("uniqueid", "updated_at", "created_at", "algo_params")
-    return latest_per_key(rows, ["uniqueid"], SETTINGS_ORDER)
+    return latest_per_key(rows, ["uniqueid"], SETTINGS_ORDER, key_pair="uniqueid" if keep_key_pair else None)
 
 
-def latest_settings(history: DataFrame, strict: bool = True) -> DataFrame:
+def latest_settings(history: DataFrame, strict: bool = True, keep_key_pair: bool = False) -> DataFrame:
     """Chosen settings row per device with its raw ``overallThreshold`` (NaN kept, missing null).
 
     With ``strict`` a chosen document that is malformed, repeats a key or holds a non-numeric
     threshold fails the job; documents of rows that are not chosen never matter.
     """
-    return with_document_number(chosen_settings(history), "algo_params", "overallThreshold", strict=strict)
+    chosen = chosen_settings(history, keep_key_pair)
+    return with_document_number(chosen, "algo_params", "overallThreshold", strict=strict)
 
 
 def device_thresholds(history: DataFrame, config: ProfileConfig = ProfileConfig()) -> DataFrame:
@@ -172,15 +177,24 @@ def device_thresholds(history: DataFrame, config: ProfileConfig = ProfileConfig(
     )
 
 
+def _device_join(left: DataFrame, right: DataFrame, right_key: str, how: str, config: ProfileConfig) -> DataFrame:
+    """Join on the vehicle's device key, null keys matching when configured.
+
+    Both sides are shuffled by Spark's own null-safe key, so the join reads two shuffle stages and
+    adaptive execution can split the partition of a hot device key (null or shared) on the vehicle
+    side; re-using a grouping's partitioning for the device side would rule that out.
+    """
+    cond = key_match(F.col("deviceUniqueId_fk"), F.col(right_key), config.match_null_keys)
+    return left.join(right, cond, how).drop(right_key)
+
+
 def vehicle_thresholds(
     entities: DataFrame, history: DataFrame, config: ProfileConfig = ProfileConfig()
 ) -> DataFrame:
     """Every vehicle with its current threshold and whether a settings row was found."""
     vehicles = entities.select("entityId", "deviceUniqueId_fk")
     per_device = device_thresholds(history, config).withColumn("has_settings", F.lit(True))
-    joined = vehicles.join(
-        per_device, key_match(F.col("deviceUniqueId_fk"), F.col("uniqueid"), config.match_null_keys), "left"
-    )
+    joined = _device_join(vehicles, per_device, "uniqueid", "left", config)
     return joined.select(
         "entityId",
         "deviceUniqueId_fk",
@@ -302,22 +316,16 @@ def profile_bridges(t: SourceTables, config: ProfileConfig) -> dict[str, DataFra
     # Registrations and settings are two separate bridges, each re-keyed by entityId right after
     # its join: a hot device key (null, or shared by many vehicles) then sits in a standalone join
     # whose skewed partition adaptive execution can split without breaking a downstream layout.
-    fk = F.col("deviceUniqueId_fk")
     devices = device_dimension(t.device_details, t.device_models, config).select(
-        F.col("id").alias("deviceId"), F.col("uniqueDeviceId").alias("__device_key"), "model_name", "devicetype"
-    )
-    device = (
-        keys.select("entityId", "deviceUniqueId_fk")
-        .join(devices, key_match(fk, F.col("__device_key"), nulls), "left")
-        .select("entityId", "deviceId", "model_name", "devicetype")
+        F.col("id").alias("deviceId"), "uniqueDeviceId", "model_name", "devicetype"
     )
-    thresholds = device_thresholds(t.vehicle_algo_details, config).select(
-        F.col("uniqueid").alias("__settings_key"), "overallThreshold"
+    vehicle_devices = keys.select("entityId", "deviceUniqueId_fk")
+    device = _device_join(vehicle_devices, devices, "uniqueDeviceId", "left", config).select(
+        "entityId", "deviceId", "model_name", "devicetype"
     )
-    settings = (
-        keys.select("entityId", "deviceUniqueId_fk")
-        .join(thresholds, key_match(fk, F.col("__settings_key"), nulls), "inner")
-        .select("entityId", "overallThreshold")
+    thresholds = device_thresholds(t.vehicle_algo_details, config)
+    settings = _device_join(vehicle_devices, thresholds, "uniqueid", "inner", config).select(
+        "entityId", "overallThreshold"
     )
 
     calibration = t.fuel_calibration_detail.select(
