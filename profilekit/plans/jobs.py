@@ -415,19 +415,21 @@ def profile_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     calibrations = t.fuel_calibration_detail.where(F.col("vehicleId").isNotNull()).groupBy(
         F.col("vehicleId").alias("entityId")
     ).agg(F.count(F.lit(1)).alias("f"), F.sum(suffix_flag(F.col("calibration_filename"))).alias("x"))
-    registrations = t.device_details.groupBy(F.col("uniqueDeviceId").alias("__device")).agg(
-        F.count(F.lit(1)).alias("d")
+    # Registrations and thresholds are both one row per device key: merge them on the key pair
+    # (no shuffle beyond the two groupings), so vehicles meet the device side in one join.
+    value, is_null = key_pair_names("device")
+    registrations = _grouped_by_pair(t.device_details, "uniqueDeviceId", "device").agg(F.count(F.lit(1)).alias("d"))
+    thresholds = with_key_pair(P.device_thresholds(t.vehicle_algo_details, CONFIG), "uniqueid", "device")
+    per_device = registrations.join(thresholds.drop("uniqueid"), [value, is_null], "full").select(
+        F.when(~F.col(is_null), F.col(value)).alias("__device"), "d", "overallThreshold"
     )
-    thresholds = P.device_thresholds(t.vehicle_algo_details, CONFIG)
 
-    # The vehicle side may hold hot keys (one large fleet, null or shared device keys), so each join
+    # The vehicle side may hold hot keys (one large fleet, null or shared device keys); each join
     # keeps Spark's own null-safe shuffle on both sides, where adaptive execution can split them.
-    fk = F.col("deviceUniqueId_fk")
     per_vehicle = (
         vehicles.join(logins, key_match(F.col("clientLoginId"), F.col("__login"), True), "inner")
         .join(calibrations, "entityId", "left")
-        .join(registrations, key_match(fk, F.col("__device"), True), "left")
-        .join(thresholds, key_match(fk, F.col("uniqueid"), True), "left")
+        .join(per_device, key_match(F.col("deviceUniqueId_fk"), F.col("__device"), True), "left")
         .select(
             "entityId",
             (F.col("c") * F.greatest(F.coalesce(F.col("f"), F.lit(0)), F.lit(1)) * F.coalesce(F.col("d"), F.lit(1))).alias("rows"),
