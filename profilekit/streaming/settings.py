@@ -7,10 +7,10 @@ any other row and never dropped, and the state holds one row per device.
 
 Each micro-batch's changed devices are appended to a changelog folder, one sub-folder per batch
 id. A replayed batch overwrites its own sub-folder, so together with the query's checkpoint a
-restart neither loses nor double-counts rows. The same batch also re-derives the thresholds of the
-vehicles fitted with the changed devices (a join against the static vehicle table), so the vehicle
-view is maintained incrementally. Readers take the newest batch per key. Documents are only read
-there, so a malformed document that is later superseded never fails the stream.
+restart neither loses nor double-counts rows. The work per batch is proportional to the rows that
+arrived, never to the size of the vehicle table: vehicles meet the maintained device state in one
+batch join when the vehicle view is read. Readers take the newest batch per key. Documents are
+only read there, so a malformed document that is later superseded never fails the stream.
 """
 
 from __future__ import annotations
@@ -49,18 +49,10 @@ def winning_settings(stream: DataFrame) -> DataFrame:
     return latest_per_key(stream.select(*SETTINGS_COLUMNS), ["uniqueid"], SETTINGS_ORDER)
 
 
-def _batch_writer(root: str, vehicles: DataFrame | None):
+def _batch_writer(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         devices = batch.withColumn("batch_id", F.lit(batch_id))
         devices.write.mode("overwrite").parquet(f"{root}/devices/batch_id={batch_id}")
-        if vehicles is not None:
-            changed = devices.select(
-                F.col("uniqueid").alias("__key"), "algo_params"
-            )
-            affected = vehicles.join(
-                changed, key_match(F.col("deviceUniqueId_fk"), F.col("__key"), True), "inner"
-            ).select("entityId", "deviceUniqueId_fk", "algo_params")
-            affected.write.mode("overwrite").parquet(f"{root}/vehicles/batch_id={batch_id}")
 
     return write
 
@@ -69,19 +61,18 @@ def run_settings_stream(
     spark: SparkSession,
     source: str,
     root: str,
-    vehicles: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every settings row available at ``source`` and stop (``availableNow`` trigger).
 
-    ``root`` holds the query checkpoint and the changelogs; rerunning with the same root resumes
-    where the previous run stopped. With ``vehicles`` the vehicle changelog is maintained too.
+    ``root`` holds the query checkpoint and the device changelog; rerunning with the same root
+    resumes where the previous run stopped.
     """
     updates = winning_settings(settings_stream(spark, source, max_files_per_trigger))
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(_batch_writer(root, vehicles))
+        .foreachBatch(_batch_writer(root))
         .trigger(availableNow=True)
         .start()
     )
@@ -90,29 +81,36 @@ def run_settings_stream(
         raise query.exception()
 
 
+def _current_rows(spark: SparkSession, root: str) -> DataFrame:
+    changes = spark.read.parquet(f"{root}/devices")
+    return latest_per_key(changes, ["uniqueid"], [newest("batch_id")]).drop("batch_id")
+
+
 def current_settings(spark: SparkSession, root: str) -> DataFrame:
     """The maintained settings row per device key, with its threshold read strictly."""
-    changes = spark.read.parquet(f"{root}/devices")
-    latest = latest_per_key(changes, ["uniqueid"], [newest("batch_id")]).drop("batch_id")
-    return with_document_number(latest.select(*SETTINGS_COLUMNS), "algo_params", "overallThreshold")
+    latest = _current_rows(spark, root).select(*SETTINGS_COLUMNS)
+    return with_document_number(latest, "algo_params", "overallThreshold")
 
 
 def current_vehicle_thresholds(
     spark: SparkSession, root: str, vehicles: DataFrame, default: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Every vehicle with its maintained threshold (``default`` without settings)."""
-    changes = spark.read.parquet(f"{root}/vehicles")
-    latest = latest_per_key(changes, ["entityId"], [newest("batch_id")]).select(
-        F.col("entityId").alias("__id"), "algo_params"
+    """Every vehicle with the threshold of its device's maintained settings (``default`` without).
+
+    One batch join of the vehicles with the per-device state, null device keys matching null.
+    """
+    devices = _current_rows(spark, root).select(F.col("uniqueid").alias("__key"), "algo_params")
+    devices = with_document_number(devices, "algo_params", "__threshold").withColumn("__found", F.lit(True))
+    joined = vehicles.select("entityId", "deviceUniqueId_fk").join(
+        devices, key_match(F.col("deviceUniqueId_fk"), F.col("__key"), True), "left"
     )
-    joined = vehicles.select("entityId", "deviceUniqueId_fk").join(latest, F.col("entityId") == F.col("__id"), "left")
-    joined = with_document_number(joined, "algo_params", "__threshold")
-    threshold = fill_default(F.col("__threshold"), default)
     return joined.select(
         "entityId",
         "deviceUniqueId_fk",
-        F.when(F.col("__id").isNotNull(), threshold).otherwise(F.lit(float(default))).alias("overallThreshold"),
-        F.col("__id").isNotNull().alias("has_settings"),
+        F.when(F.col("__found"), fill_default(F.col("__threshold"), default))
+        .otherwise(F.lit(float(default)))
+        .alias("overallThreshold"),
+        F.coalesce(F.col("__found"), F.lit(False)).alias("has_settings"),
     )
 
 
@@ -128,5 +126,5 @@ def streaming_vehicle_thresholds(spark: SparkSession, source_dir: str, root: str
     maintained threshold."""
     root = root or run_folder(spark, "streams")
     vehicles = read_table(spark, source_dir, "entities").select("entityId", "deviceUniqueId_fk")
-    run_settings_stream(spark, table_path(source_dir, "vehicle_algo_details"), root, vehicles)
+    run_settings_stream(spark, table_path(source_dir, "vehicle_algo_details"), root)
     return current_vehicle_thresholds(spark, root, vehicles)

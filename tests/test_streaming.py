@@ -34,11 +34,11 @@ def test_stream_resumes_after_stop(spark, data_dir, scratch):
     first.coalesce(1).write.parquet(f"{scratch}/incoming/a")
     root = f"{scratch}/state"
     vehicles = read_table(spark, f"{data_dir}/sf0.001", "entities").select("entityId", "deviceUniqueId_fk")
-    S.run_settings_stream(spark, f"{scratch}/incoming/*", root, vehicles)
+    S.run_settings_stream(spark, f"{scratch}/incoming/*", root)
     second.coalesce(1).write.parquet(f"{scratch}/incoming/b")
-    S.run_settings_stream(spark, f"{scratch}/incoming/*", root, vehicles)
+    S.run_settings_stream(spark, f"{scratch}/incoming/*", root)
     # A third run with no new files changes nothing.
-    S.run_settings_stream(spark, f"{scratch}/incoming/*", root, vehicles)
+    S.run_settings_stream(spark, f"{scratch}/incoming/*", root)
     assert_same_rows(spark_result(S.current_settings(spark, root)), spark_result(P.latest_settings(history)))
     expected = P.vehicle_thresholds(read_table(spark, f"{data_dir}/sf0.001", "entities"), history)
     assert_same_rows(spark_result(S.current_vehicle_thresholds(spark, root, vehicles)), spark_result(expected))
