@@ -11,6 +11,11 @@ restart neither loses nor double-counts rows. The work per batch is proportional
 arrived, never to the size of the vehicle table: vehicles meet the maintained device state in one
 batch join when the vehicle view is read. Readers take the newest batch per key. Documents are
 only read there, so a malformed document that is later superseded never fails the stream.
+
+The changelog is compacted without deleting anything: every ``compact_every`` batches the current
+state is written as a snapshot folder ``snapshots/through=<batch id>``; readers take the newest
+snapshot plus only the batches after it (partition pruning on ``batch_id``), so reads stay
+proportional to the device count, not to the stream's whole history.
 """
 
 from __future__ import annotations
@@ -62,11 +67,13 @@ def run_settings_stream(
     source: str,
     root: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> None:
     """Process every settings row available at ``source`` and stop (``availableNow`` trigger).
 
     ``root`` holds the query checkpoint and the device changelog; rerunning with the same root
-    resumes where the previous run stopped.
+    resumes where the previous run stopped. When ``compact_every`` or more batches have arrived
+    since the last snapshot, a new snapshot of the current state is written.
     """
     updates = winning_settings(settings_stream(spark, source, max_files_per_trigger))
     query = (
@@ -79,11 +86,59 @@ def run_settings_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    latest, snapshot = _last_batch(spark, root), _last_snapshot(spark, root)
+    if latest is not None and latest - (snapshot if snapshot is not None else -1) >= compact_every:
+        compact(spark, root)
 
 
-def _current_rows(spark: SparkSession, root: str) -> DataFrame:
+def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            ids.append(int(name[len(prefix):]))
+    return ids
+
+
+def _last_batch(spark: SparkSession, root: str) -> int | None:
+    ids = _batch_ids(spark, f"{root}/devices", "batch_id=")
+    return max(ids) if ids else None
+
+
+def _last_snapshot(spark: SparkSession, root: str) -> int | None:
+    ids = _batch_ids(spark, f"{root}/snapshots", "through=")
+    return max(ids) if ids else None
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Write the current state per device as a snapshot through the last finished batch."""
+    latest = _last_batch(spark, root)
+    if latest is None or latest == _last_snapshot(spark, root):
+        return
+    rows = _current_rows(spark, root, through=latest, keep_batch=True)
+    rows.write.mode("overwrite").parquet(f"{root}/snapshots/through={latest}")
+
+
+def _current_rows(spark: SparkSession, root: str, through: int | None = None, keep_batch: bool = False) -> DataFrame:
+    """Newest row per device: the newest snapshot plus the batches after it (up to ``through``)."""
+    snapshot = _last_snapshot(spark, root)
+    if through is not None and snapshot is not None and snapshot > through:
+        snapshot = None
     changes = spark.read.parquet(f"{root}/devices")
-    return latest_per_key(changes, ["uniqueid"], [newest("batch_id")]).drop("batch_id")
+    if snapshot is not None:
+        changes = changes.where(F.col("batch_id") > snapshot)
+    if through is not None:
+        changes = changes.where(F.col("batch_id") <= through)
+    if snapshot is not None:
+        base = spark.read.parquet(f"{root}/snapshots/through={snapshot}")
+        changes = base.unionByName(changes.select(*base.columns))
+    latest = latest_per_key(changes, ["uniqueid"], [newest("batch_id")])
+    return latest if keep_batch else latest.drop("batch_id")
 
 
 def current_settings(spark: SparkSession, root: str) -> DataFrame:

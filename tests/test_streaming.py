@@ -42,3 +42,11 @@ def test_stream_resumes_after_stop(spark, data_dir, scratch):
     assert_same_rows(spark_result(S.current_settings(spark, root)), spark_result(P.latest_settings(history)))
     expected = P.vehicle_thresholds(read_table(spark, f"{data_dir}/sf0.001", "entities"), history)
     assert_same_rows(spark_result(S.current_vehicle_thresholds(spark, root, vehicles)), spark_result(expected))
+
+
+def test_compacted_state_reads_the_same(spark, data_dir, scratch):
+    history = _split(spark, data_dir, scratch, 4)
+    root = f"{scratch}/state"
+    S.run_settings_stream(spark, f"{scratch}/history/*", root, max_files_per_trigger=1, compact_every=2)
+    assert S._last_snapshot(spark, root) is not None
+    assert_same_rows(spark_result(S.current_settings(spark, root)), spark_result(P.latest_settings(history)))
