@@ -1,6 +1,15 @@
 """DataFrame-to-DataFrame operators: enrichment joins and latest version per key."""
 
-from profilekit.operators.joins import bounded_broadcast, enrich, key_match, resolve_label, with_suffix
+from profilekit.operators.joins import (
+    bounded_broadcast,
+    enrich,
+    key_match,
+    key_pair_names,
+    null_safe_join,
+    resolve_label,
+    with_key_pair,
+    with_suffix,
+)
 from profilekit.operators.versions import Order, latest_per_key, newest, oldest, sort_key
 
 __all__ = [
@@ -8,10 +17,13 @@ __all__ = [
     "bounded_broadcast",
     "enrich",
     "key_match",
+    "key_pair_names",
     "latest_per_key",
     "newest",
+    "null_safe_join",
     "oldest",
     "resolve_label",
     "sort_key",
+    "with_key_pair",
     "with_suffix",
 ]
