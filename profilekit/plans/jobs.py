@@ -316,6 +316,30 @@ def latest_settings_per_device(spark: SparkSession, source_dir: str) -> DataFram
     return P.latest_settings(_read(spark, source_dir, "vehicle_algo_details"), strict=True)
 
 
+def stale_device_settings(spark: SparkSession, source_dir: str, max_age_days: int = 365) -> DataFrame:
+    """Devices whose current settings row is at least ``max_age_days`` older than the newest settings
+    update in the history (or has no update time), with the number of vehicles fitted with each.
+
+    A stale row means the device's fuel-alert threshold has not been reviewed for a long time. Ages
+    count whole days before the history's newest ``updated_at``, so the report is reproducible.
+    """
+    history = _read(spark, source_dir, "vehicle_algo_details")
+    as_of = history.agg(F.unix_micros(F.max("updated_at")).alias("m")).first()["m"]
+    chosen = P.chosen_settings(history).where(F.col("uniqueid").isNotNull())
+    age = F.floor((F.lit(as_of) - F.unix_micros(F.col("updated_at"))) / F.lit(86_400_000_000)).cast("long")
+    stale = chosen.select("uniqueid", "updated_at", age.alias("age_days")).where(
+        F.col("updated_at").isNull() | (F.col("age_days") >= max_age_days)
+    )
+    fitted = (
+        _read(spark, source_dir, "entities")
+        .where(F.col("deviceUniqueId_fk").isNotNull())
+        .groupBy(F.col("deviceUniqueId_fk").alias("uniqueid"))
+        .agg(F.count(F.lit(1)).alias("vehicles"))
+    )
+    joined = stale.join(fitted, "uniqueid", "left")
+    return joined.select("uniqueid", "updated_at", "age_days", F.coalesce(F.col("vehicles"), F.lit(0)).alias("vehicles"))
+
+
 def _latest_by_update(df: DataFrame, key: str, tiebreak: str, count_as: str) -> DataFrame:
     ranked = df.withColumns({"__updated": valid_epoch(F.col("updatedAt")), "__created": valid_epoch(F.col("createdAt"))})
     latest = latest_per_key(
