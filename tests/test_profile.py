@@ -141,3 +141,15 @@ def test_profile_accepts_empty_lookup_tables(spark):
     assert {r["overallThreshold"] for r in rows} == {12.0}
     assert {r["calibration_file_encoded"] for r in rows} == {0}
     assert {r["zonalManager_client"] for r in rows} == {None}
+
+
+def test_publish_to_a_catalog_table(spark, scratch):
+    from profilekit.plans.publish import full_refresh_table
+
+    name = "profilekit_publish_check"
+    full_refresh_table(spark.range(4), name, f"{scratch}/staging", location=f"{scratch}/table")
+    full_refresh_table(spark.range(2), name, f"{scratch}/staging", location=f"{scratch}/table")
+    with pytest.raises(EmptyResultError):
+        full_refresh_table(spark.range(0), name, f"{scratch}/staging", location=f"{scratch}/table")
+    assert spark.table(name).count() == 2
+    spark.sql(f"DROP TABLE {name}")
