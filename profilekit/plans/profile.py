@@ -35,7 +35,7 @@ from profilekit.functions.codes import (
 from profilekit.functions.documents import with_document_number
 from profilekit.functions.names import MAKER_RULES, NOISE_WORDS, MakerRule, with_canonical_maker
 from profilekit.functions.nulls import PLACEHOLDERS, scrub_nulls
-from profilekit.functions.times import epoch_to_local, epoch_to_timestamp, instant_literal
+from profilekit.functions.times import epoch_to_local, epoch_to_timestamp, instant_literal, instant_to_local
 from profilekit.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, key_match
 from profilekit.operators.versions import newest, oldest, latest_per_key
 from profilekit.sources.tables import SourceTables
@@ -130,6 +130,7 @@ class ProfileConfig:
     maker_rules: Sequence[MakerRule] = MAKER_RULES
     placeholders: Sequence[str] = PLACEHOLDERS
     display_zone: str = "Asia/Kolkata"
+    local_timestamps: bool = False
     match_null_keys: bool = True
     strict_settings: bool = True
     lookup_max_rows: int = BROADCAST_MAX_ROWS
@@ -366,20 +367,26 @@ def build_profile(
     return shaped
 
 
-def _instant(df: DataFrame, column: str):
-    """Epoch seconds become instants; columns already holding instants (a staged snapshot) pass."""
+def _instant(df: DataFrame, column: str, config: ProfileConfig):
+    """Epoch seconds become instants; columns already holding instants (a staged snapshot) pass.
+
+    With ``config.local_timestamps`` the result is the wall-clock time in ``config.display_zone``
+    (TIMESTAMP_NTZ) instead of the instant.
+    """
     if isinstance(df.schema[column].dataType, NumericType):
-        return epoch_to_timestamp(F.col(column))
-    return F.col(column)
+        value = epoch_to_timestamp(F.col(column))
+    else:
+        value = F.col(column)
+    return instant_to_local(value, config.display_zone) if config.local_timestamps else value
 
 
 def _profile_column(df: DataFrame, name: str, config: ProfileConfig):
     if name in ("createdAt_entity", "updatedAt_entity"):
-        return _instant(df, name.replace("_entity", "")).alias(name)
+        return _instant(df, name.replace("_entity", ""), config).alias(name)
     if name in ("activatedAt", "deactivatedAt", "invoiceDate"):
-        return _instant(df, name).alias(name)
+        return _instant(df, name, config).alias(name)
     if name in ("createdAt_client", "updatedAt_client"):
-        return _instant(df, "__client_" + name[:7].lower()).alias(name)
+        return _instant(df, "__client_" + name[:7].lower(), config).alias(name)
     if name == "status":
         return map_codes(F.col("status"), config.status_labels).alias(name)
     if name == "is_bowser_vehicle":

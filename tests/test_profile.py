@@ -153,3 +153,13 @@ def test_publish_to_a_catalog_table(spark, scratch):
         full_refresh_table(spark.range(0), name, f"{scratch}/staging", location=f"{scratch}/table")
     assert spark.table(name).count() == 2
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_profile_options_local_times_and_strict_null_keys(spark):
+    extra = [{"uniqueid": None, "updated_at": utc(2024, 1, 1), "created_at": utc(2024, 1, 1), "algo_params": '{"overallThreshold":3}'}]
+    tables = golden_tables(spark, extra)
+    config = P.ProfileConfig(tanker_devices=("dev_b",), local_timestamps=True, match_null_keys=False)
+    rows = {r["entityId"]: r for r in P.build_profile(tables, config, RUN).collect()}
+    assert str(rows[1]["updatedAt_entity"]) == "2024-01-01 00:00:00"
+    assert str(rows[3]["updatedAt_entity"]) == "1970-01-01 05:30:00"
+    assert rows[4]["overallThreshold"] == 12.0
