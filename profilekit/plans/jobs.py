@@ -422,6 +422,23 @@ def build_profile(spark: SparkSession, source_dir: str, run_ts: datetime | None
     return P.build_profile(load_sources(spark, source_dir), CONFIG, run_ts or run_timestamp())
 
 
+def profile_row_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per profile row, the source rows that produced it: vehicle, client record, calibration row
+    and device registration (ids, null where the left join found nothing).
+
+    Explains fan-out to data owners: a vehicle appears once per combination of its partner client
+    records, calibration rows and device registrations. Uses the profile's own join plan, pruned
+    to the id columns.
+    """
+    bridges = P.profile_bridges(load_sources(spark, source_dir), CONFIG)
+    vehicles = _read(spark, source_dir, "entities").select("entityId")
+    return (
+        vehicles.join(bridges["client"].select("entityId", "clientId"), "entityId", "inner")
+        .join(bridges["calibration"].select("entityId", "fuelCalibrationId"), "entityId", "left")
+        .join(bridges["device"].select("entityId", "deviceId"), "entityId", "left")
+    )
+
+
 def profile_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Control totals of the profile row set: rows, distinct vehicles, spreadsheet rows, threshold sum.
 
