@@ -22,7 +22,10 @@ def utc(*parts: int) -> datetime:
 
 
 def golden_tables(spark: SparkSession, extra_history: list[dict] | None = None) -> SourceTables:
-    """Six vehicles covering fan-out, other partners, missing clients, null keys and tie-breaks."""
+    """Six vehicles covering fan-out, other partners, missing clients, null keys and tie-breaks.
+
+    All names, ids and documents are made up for the tests.
+    """
     entities = [
         {"entityId": 1, "clientLoginId": 100, "simId": 10, "deviceUniqueId_fk": "dev_a", "status": 1, "makerDescription": "TATA MOTORS LTD", "updatedAt": 1704047400},
         {"entityId": 2, "clientLoginId": 100, "simId": 11, "deviceUniqueId_fk": "dev_b", "status": 0, "makerDescription": "M&M Ltd.", "updatedAt": 1704067200},

@@ -120,6 +120,7 @@ def test_thresholds(spark):
     assert _one(spark, 0.0, lambda c: fill_default(c), "v double") == 0.0
 
 
+# Deliberately broken settings documents, made up for the test.
 @pytest.mark.parametrize(
     "doc,problem",
     [
@@ -146,7 +147,7 @@ def test_document_problems(spark, doc, problem):
 
 
 def test_strict_reading_fails_on_invalid_document(spark):
-    df = spark.createDataFrame([("{bad",)], "d string")
+    df = spark.createDataFrame([("{bad",)], "d string")  # a broken document made up for the test
     with pytest.raises(Exception, match="invalid settings document"):
         with_document_number(df, "d", "t").collect()
 

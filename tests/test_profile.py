@@ -76,7 +76,7 @@ def test_failed_or_empty_refresh_leaves_target(spark, scratch):
     good = write_tables(golden_tables(spark), f"{scratch}/good")
     refresh.refresh_profile(spark, good, target, utc(2026, 1, 1), CONFIG)
 
-    # A malformed newest settings document for a fitted device fails the build.
+    # A malformed newest settings document for a fitted device (made up for the test) fails the build.
     broken = [{"uniqueid": "dev_a", "updated_at": utc(2025, 1, 1), "created_at": utc(2025, 1, 1), "algo_params": "not json"}]
     bad = write_tables(golden_tables(spark, broken), f"{scratch}/bad")
     with pytest.raises(Exception, match="invalid settings document"):
