@@ -1,8 +1,13 @@
 """Latest version per key: one row per key chosen by an ordering, without a global sort.
 
-The choice is an aggregation (``min_by`` over a sort key), so Spark combines rows map-side before
-the shuffle: a key holding a third of all rows reaches the reducer as one partial row per map task
-instead of as one huge window partition.
+Both plans reduce a hot key before the shuffle, so a key holding a third of all rows reaches the
+reducer as one row per map task instead of as one huge group:
+
+* the default is ``row_number() = 1`` over a window; Spark plans it with a partial
+  ``WindowGroupLimit`` ahead of the exchange that keeps only each task's best row per key;
+* when the number of rows per key is requested too, or the input is a stream (where such windows
+  are not available), the choice is an aggregation (``min_by`` over a sort key) that is combined
+  map-side and, on a stream, kept as state per key.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
@@ -60,6 +65,18 @@ def sort_key(df: DataFrame, orders: Sequence[Order]) -> Column:
     return F.struct(*fields)
 
 
+def _window_order(order: Order) -> Column:
+    col = F.col(f"`{order.column}`")
+    return col.desc_nulls_last() if order.descending else col.asc_nulls_last()
+
+
+def _first_in_window(df: DataFrame, keys: Sequence[str], orders: Sequence[Order]) -> DataFrame:
+    window = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*[_window_order(o) for o in orders])
+    payload = [c for c in df.columns if c not in keys]
+    ranked = df.withColumn("__rank", F.row_number().over(window))
+    return ranked.where(F.col("__rank") == 1).select(*[F.col(f"`{c}`") for c in list(keys) + payload])
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -77,6 +94,8 @@ def latest_per_key(
     is kept in the output, so a following ``null_safe_join`` on that key reuses the partitioning.
     """
     payload = [c for c in df.columns if c not in keys]
+    if count_as is None and key_pair is None and not df.isStreaming:
+        return _first_in_window(df, keys, orders)
     chosen = F.min_by(F.struct(*[F.col(f"`{c}`") for c in payload]), sort_key(df, orders)).alias("__row")
     aggs = [chosen] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
     if key_pair:

@@ -24,6 +24,15 @@ def test_latest_per_key_equals_window_ranking(spark, data_dir):
     assert_same_rows(spark_result(fast), spark_result(brute.select(*fast.columns)))
 
 
+def test_window_and_aggregate_plans_choose_the_same_rows(spark, data_dir):
+    history = read_table(spark, f"{data_dir}/odd", "vehicle_algo_details")
+    by_window = latest_per_key(history, ["uniqueid"], P.SETTINGS_ORDER)
+    by_aggregate = latest_per_key(history, ["uniqueid"], P.SETTINGS_ORDER, count_as="n").drop("n")
+    assert_same_rows(spark_result(by_window), spark_result(by_aggregate))
+    plan = by_window._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
 def test_latest_per_key_counts_and_hot_key(spark):
     rows = [("hot", i, i % 7) for i in range(3000)] + [("cold", 1, 1), (None, 5, 2), (None, 6, 1)]
     df = spark.createDataFrame(rows, "k string, v bigint, w bigint").repartition(6)
