@@ -163,3 +163,16 @@ def test_profile_options_local_times_and_strict_null_keys(spark):
     assert str(rows[1]["updatedAt_entity"]) == "2024-01-01 00:00:00"
     assert str(rows[3]["updatedAt_entity"]) == "1970-01-01 05:30:00"
     assert rows[4]["overallThreshold"] == 12.0
+
+
+def test_snapshot_is_isolated_from_later_source_changes(spark, scratch):
+    tables = golden_tables(spark)
+    source = write_tables(tables, f"{scratch}/src")
+    snapshot = refresh.stage_entities_snapshot(spark, source, f"{scratch}/staging")
+    before = snapshot.count()
+    added = tables.entities.limit(1).withColumn("entityId", F.lit(99).cast("long"))
+    added.write.mode("append").parquet(f"{source}/entities.parquet")
+    assert spark.read.parquet(f"{source}/entities.parquet").count() == before + 1
+    assert snapshot.count() == before
+    assert len(snapshot.columns) == 49
+    assert dict(snapshot.dtypes)["updatedAt"] == "timestamp"
