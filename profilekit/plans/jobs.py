@@ -76,8 +76,12 @@ def maker_unmapped_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     new rule would clean the most profile rows.
     """
     e = _read(spark, source_dir, "entities")
-    counts = e.groupBy("makerDescription").agg(F.count(F.lit(1)).alias("vehicles"))
-    tokens = counts.withColumn("maker_tokens", maker_tokens(F.col("makerDescription")))
+    # The spelling is carried through the aggregate (max of one value per group): a filter on the
+    # aggregate's output stays above it, so the rules run once per spelling, not once per vehicle.
+    counts = e.groupBy("makerDescription").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.max("makerDescription").alias("__spelling")
+    )
+    tokens = counts.withColumn("maker_tokens", maker_tokens(F.col("__spelling")))
     unmatched = tokens.where(~any_rule_matches(F.col("maker_tokens")))
     return unmatched.select(
         "makerDescription",

@@ -26,7 +26,7 @@ from profilekit.plans.publish import (
     run_timestamp,
     stage,
 )
-from profilekit.plans.quality import row_counts, settings_problems
+from profilekit.plans.quality import row_counts, settings_problems, split_on_reason
 from profilekit.session import run_folder, work_dir
 from profilekit.sources.tables import load_sources, read_table
 
@@ -142,9 +142,9 @@ def settings_json_quarantine(spark: SparkSession, source_dir: str, quarantine: s
     """
     folder = quarantine or run_folder(spark, "quarantine")
     checked = settings_problems(read_table(spark, source_dir, "vehicle_algo_details"))
-    return stage(checked.where(F.col("reason").isNotNull()), f"{folder}/vehicle_algo_details")
+    return stage(split_on_reason(checked, failing=True), f"{folder}/vehicle_algo_details")
 
 
 def valid_settings(history: DataFrame) -> DataFrame:
     """Settings rows whose document yields a threshold (or validly none), unchanged."""
-    return settings_problems(history).where(F.col("reason").isNull()).drop("reason")
+    return split_on_reason(settings_problems(history), failing=False)

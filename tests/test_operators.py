@@ -137,3 +137,16 @@ def test_null_safe_join_on_a_pair_grouping_matches_plain_null_safe_join(spark, d
         "entityId", "deviceUniqueId_fk", "algo_params"
     )
     assert_same_rows(spark_result(fast), spark_result(slow))
+
+
+def test_quarantine_and_valid_rows_partition_the_history(spark, data_dir):
+    from profilekit.plans.quality import settings_problems, split_on_reason
+    from profilekit.plans.refresh import valid_settings
+
+    history = read_table(spark, f"{data_dir}/odd", "vehicle_algo_details")
+    failing = split_on_reason(settings_problems(history), failing=True)
+    valid = valid_settings(history)
+    assert failing.count() + valid.count() == history.count()
+    assert valid.columns == history.select("uniqueid", "updated_at", "created_at", "algo_params").columns
+    plan = failing._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("jsonObjectKeys") == 1
