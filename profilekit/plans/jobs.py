@@ -8,6 +8,7 @@ sync, and data-quality reports (see ``profilekit.plans.quality``).
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from profilekit.functions.codes import map_codes, member_flag, suffix_flag
 from profilekit.functions.names import any_rule_matches, canonical_from_tokens, maker_tokens, with_canonical_maker
 from profilekit.functions.nulls import nan_to_null, scrub_nulls, scrub_placeholder
-from profilekit.functions.times import epoch_to_local, epoch_to_timestamp, instant_literal, valid_epoch
+from profilekit.functions.times import MAX_EPOCH_SECONDS, epoch_to_local, epoch_to_timestamp, utc_instant, valid_epoch
 from profilekit.operators.joins import enrich, key_match, key_pair_names, with_key_pair
 from profilekit.operators.versions import latest_per_key, newest, oldest
 from profilekit.plans import profile as P
@@ -491,11 +492,18 @@ def profile_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def changed_vehicles_since_mark(spark: SparkSession, source_dir: str, mark: datetime = DEFAULT_MARK) -> DataFrame:
-    """Vehicles updated strictly after ``mark`` (an instant); invalid update times are excluded."""
+    """Vehicles updated strictly after ``mark`` (an instant); invalid update times are excluded.
+
+    The condition is stated on the raw epoch column (whole seconds after the mark, within the
+    convertible range), which is equivalent and lets the Parquet scan skip row groups by their
+    min/max statistics.
+    """
     e = _read(spark, source_dir, "entities")
-    updated = epoch_to_timestamp(F.col("updatedAt"))
-    return e.where(updated > instant_literal(mark)).select(
-        "entityId", "clientLoginId", "deviceUniqueId_fk", updated.alias("updatedAt_entity")
+    after = math.floor(utc_instant(mark).timestamp())
+    v = F.col("updatedAt")
+    changed = e.where((v > F.lit(after)) & (v >= F.lit(0)) & (v <= F.lit(MAX_EPOCH_SECONDS)))
+    return changed.select(
+        "entityId", "clientLoginId", "deviceUniqueId_fk", epoch_to_timestamp(v).alias("updatedAt_entity")
     )
 
 
