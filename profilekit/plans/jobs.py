@@ -77,12 +77,12 @@ def maker_unmapped_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     new rule would clean the most profile rows.
     """
     e = _read(spark, source_dir, "entities")
-    # The spelling is carried through the aggregate (max of one value per group): a filter on the
-    # aggregate's output stays above it, so the rules run once per spelling, not once per vehicle.
-    counts = e.groupBy("makerDescription").agg(
-        F.count(F.lit(1)).alias("vehicles"), F.max("makerDescription").alias("__spelling")
+    counts = e.groupBy("makerDescription").agg(F.count(F.lit(1)).alias("vehicles"))
+    # The tokens are the output of a second aggregation on the same (already partitioned) key: the
+    # rule tests then read a plain column instead of each re-running the token regexes.
+    tokens = counts.groupBy("makerDescription", "vehicles").agg(
+        F.max(maker_tokens(F.col("makerDescription"))).alias("maker_tokens")
     )
-    tokens = counts.withColumn("maker_tokens", maker_tokens(F.col("__spelling")))
     unmatched = tokens.where(~any_rule_matches(F.col("maker_tokens")))
     return unmatched.select(
         "makerDescription",

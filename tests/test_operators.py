@@ -150,3 +150,16 @@ def test_quarantine_and_valid_rows_partition_the_history(spark, data_dir):
     assert valid.columns == history.select("uniqueid", "updated_at", "created_at", "algo_params").columns
     plan = failing._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("jsonObjectKeys") == 1
+
+
+def test_expensive_expressions_are_evaluated_once(spark, data_dir):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    try:
+        data = f"{data_dir}/sf0.001"
+        profile = jobs.build_profile(spark, data)._jdf.queryExecution().optimizedPlan().toString()
+        assert profile.count("regexp_replace(") == 3
+        assert profile.count("jsonObjectKeys") == 1 and profile.count("get_json_object(") == 1
+        unmapped = jobs.maker_unmapped_spellings(spark, data)._jdf.queryExecution().optimizedPlan().toString()
+        assert unmapped.count("regexp_replace(") <= 3 * 2
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
