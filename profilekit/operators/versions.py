@@ -5,9 +5,10 @@ reducer as one row per map task instead of as one huge group:
 
 * the default is ``row_number() = 1`` over a window; Spark plans it with a partial
   ``WindowGroupLimit`` ahead of the exchange that keeps only each task's best row per key;
-* when the number of rows per key is requested too, or the input is a stream (where such windows
-  are not available), the choice is an aggregation (``min_by`` over a sort key) that is combined
-  map-side and, on a stream, kept as state per key.
+* when the number of rows per key or the key's null-safe pair is requested too, or the input is a
+  stream (where such windows are not available), the choice is an aggregation (``min_by`` over a
+  sort key) that is combined map-side and, on a stream, kept as state per key. Descending order on
+  strings is only available on the window plan.
 """
 
 from __future__ import annotations
