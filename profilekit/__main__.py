@@ -1,6 +1,6 @@
 """Command line: ``python -m profilekit <command>`` (or the same module under spark-submit).
 
-    refresh  --source DIR [--second-source DIR] [--target DIR]
+    refresh  --source DIR [--second-source DIR] [--target DIR] [--check-inputs]
         Snapshot the sources, build the vehicle profile, replace ``<target>/vehicle_profile`` and
         append the sync checkpoint; prints the appended checkpoint row.
     run NAME --source DIR --output DIR
@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     cmd.add_argument("--source", required=True)
     cmd.add_argument("--second-source")
     cmd.add_argument("--target")
+    cmd.add_argument("--check-inputs", action="store_true", help="stop before building if a blocking input check fails")
     cmd = commands.add_parser("run")
     cmd.add_argument("name", choices=sorted(JOBS))
     cmd.add_argument("--source", required=True)
@@ -57,7 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = local_session() if args.local else SparkSession.builder.appName("profilekit").getOrCreate()
     if args.command == "refresh":
         row = refresh.refresh_profile(
-            spark, args.source, target_root=args.target, second_source_dir=args.second_source
+            spark,
+            args.source,
+            target_root=args.target,
+            second_source_dir=args.second_source,
+            check_inputs=args.check_inputs,
         ).collect()
         print(row)
     else:

@@ -26,13 +26,17 @@ from profilekit.plans.publish import (
     run_timestamp,
     stage,
 )
-from profilekit.plans.quality import row_counts, settings_problems, split_on_reason
+from profilekit.plans.quality import input_checks, row_counts, settings_problems, split_on_reason
 from profilekit.session import run_folder, work_dir
 from profilekit.sources.tables import load_sources, read_table
 
 log = logging.getLogger(__name__)
 
 
+class InputCheckError(RuntimeError):
+    """Raised when a blocking input check fails before a refresh."""
+
+
 def snapshot_entities(entities: DataFrame) -> DataFrame:
     """The vehicle columns the profile needs, epochs as UTC instants, everything else unchanged."""
     return entities.select(
@@ -60,12 +64,15 @@ def refresh_profile(
     run_ts: datetime | None = None,
     config: P.ProfileConfig = P.ProfileConfig(),
     second_source_dir: str | None = None,
+    check_inputs: bool = False,
 ) -> DataFrame:
     """Extract all sources, build the profile, replace the profile target, append a checkpoint.
 
     Returns the checkpoint row appended by this run (none when no valid high-water mark exists).
     The profile is staged completely before the target is touched and an empty profile is refused,
-    so a failing run leaves the previous target and the checkpoint log unchanged.
+    so a failing run leaves the previous target and the checkpoint log unchanged. With
+    ``check_inputs`` the input checks run on the same snapshot first: every count is logged and a
+    failing blocking check stops the run with a message naming it, before the profile is built.
     """
     run_ts = run_ts or run_timestamp()
     root = (target_root or f"{work_dir(spark)}/warehouse").rstrip("/")
@@ -79,6 +86,14 @@ def refresh_profile(
     fetched["client_details"] = P.partner_clients(fetched["client_details"], config.partner_id)
     for row in row_counts(fetched).toLocalIterator():
         log.info("Fetched %d rows from %s", row["row_count"], row["table_name"])
+    if check_inputs:
+        blocking = []
+        for row in input_checks(tables).toLocalIterator():
+            log.info("Input check %s: %d failing%s", row["check"], row["failing"], " (blocking)" if row["blocking"] else "")
+            if row["blocking"] and row["failing"] > 0:
+                blocking.append(f"{row['check']} ({row['failing']})")
+        if blocking:
+            raise InputCheckError("blocking input checks failed: " + ", ".join(blocking))
 
     profile = P.build_profile(tables, config, run_ts)
     published = full_refresh(profile, f"{root}/{P.PROFILE_TABLE}", staging)

@@ -176,3 +176,13 @@ def test_snapshot_is_isolated_from_later_source_changes(spark, scratch):
     assert snapshot.count() == before
     assert len(snapshot.columns) == 49
     assert dict(snapshot.dtypes)["updatedAt"] == "timestamp"
+
+
+def test_refresh_with_input_checks_stops_before_building(spark, scratch):
+    broken = [{"uniqueid": "dev_a", "updated_at": utc(2025, 1, 1), "created_at": utc(2025, 1, 1), "algo_params": "not json"}]
+    bad = write_tables(golden_tables(spark, broken), f"{scratch}/bad")  # a broken document made up for the test
+    with pytest.raises(refresh.InputCheckError, match="chosen_settings_invalid"):
+        refresh.refresh_profile(spark, bad, f"{scratch}/wh", utc(2026, 1, 1), CONFIG, check_inputs=True)
+    good = write_tables(golden_tables(spark), f"{scratch}/good")
+    rows = refresh.refresh_profile(spark, good, f"{scratch}/wh", utc(2026, 1, 2), CONFIG, check_inputs=True).collect()
+    assert len(rows) == 1
