@@ -3,7 +3,7 @@
 Every text is rewritten round by round: runs of one word get a name, then chosen pairs of neighbours
 do, and so on. A name depends only on what it stands for, so equal passages get the same names
 inside, in whatever document and task they are; only symbols at a passage's edges may differ. Each
-window of ``width`` words is represented by the highest symbol that the window alone determines.
+window of ``width`` words is represented by the longest symbol that the window alone determines.
 Symbols that occur once in the corpus rule out their windows; shared ones are then verified.
 """
 
@@ -24,12 +24,26 @@ ROUND = 0x9E3779B97F4A7C15
 BASES = (U64(0x9E3779B97F4A7C15), U64(0xD6E8FEB86659FD93))
 
 
+def _best_in_ranges(rank: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The index of the smallest rank in each range ``low:high``, none of them empty."""
+    best = [np.arange(len(rank))]
+    for k in range(int((high - low).max(initial=1)).bit_length() - 1):
+        a, b = best[-1], np.minimum(best[-1], len(rank) - 1).copy()
+        b[: -(2**k)] = a[2**k :]
+        best.append(np.where(rank[b] < rank[a], b, a))
+    level = np.frexp((high - low).astype(float))[1] - 1
+    best = np.stack(best)
+    a, b = best[level, low], best[level, high - 2**level]
+    return np.where(rank[b] < rank[a], b, a)
+
+
 def representatives(names: np.ndarray, first: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window start, the name and place of the symbol that represents the window.
 
     ``first`` holds where each text begins among the words (and the end). A window keeps the range of
-    symbols that no word outside it can have changed; the range shrinks at its edges in every round,
-    and the first symbol of the last range that was not empty represents the window.
+    symbols that no word outside it can have changed; the range shrinks at its edges in every round.
+    The longest symbol of the range after the last round represents the window (of equally long ones,
+    one that neighbouring windows are likely to choose too), or the first one before the range got empty.
     """
     name, place = np.zeros(len(starts), U64), np.zeros(len(starts), np.int64)
     opens = np.zeros(len(names) + 1, bool)
@@ -58,11 +72,10 @@ def representatives(names: np.ndarray, first: np.ndarray, starts: np.ndarray, wi
     length = np.diff(kept)
     symbol = symbol[kept[:-1]]
     symbol = np.where(length > 1, mix(symbol + length.astype(U64)), symbol)
+    length = length.astype(U64)
 
     # Pairs: a coin decides for each symbol whether it can be a pair's second half.
-    turn = 0
-    while len(windows):
-        turn += 1
+    for turn in range(1, width.bit_length() - 1):  # longer symbols would leave some windows none
         second = (mix(symbol + U64(turn * ROUND % 2**64)) >> U64(63)).astype(np.int64)
         pair = (second[:-1] == 0) & (second[1:] == 1) & ~opens[1:-1]
         begins = np.ones(len(symbol) + 1, bool)
@@ -70,8 +83,14 @@ def representatives(names: np.ndarray, first: np.ndarray, starts: np.ndarray, wi
         kept = rewrite(begins, low + second[low], high - 1 + second[high - 1])
         number, left = np.cumsum(begins) - 1, np.flatnonzero(pair)
         merged = mix(symbol[left] * U64(ROUND) + mix(symbol[left + 1]))
-        symbol = symbol[kept[:-1]]
-        symbol[number[left]] = merged
+        both = length[left] + length[left + 1]
+        symbol, length = symbol[kept[:-1]], length[kept[:-1]]
+        symbol[number[left]], length[number[left]] = merged, both
+
+    if len(windows):
+        rank = (U64(255) - np.minimum(length, U64(255))) << U64(56) | mix(symbol + U64(ROUND)) >> U64(8)
+        best = _best_in_ranges(rank, low, high)
+        name[windows], place[windows] = symbol[best], at[best]
     return name, place
 
 
@@ -145,6 +164,17 @@ def _symbols(width: int):
     return run
 
 
+def _join_known(text: np.ndarray, start: np.ndarray, count: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Makes one range of known ones that follow each other."""
+    by = np.lexsort((start, text))
+    text, start, count, known = text[by], start[by], count[by], known[by]
+    new = np.ones(len(by), bool)
+    new[1:] = ~(known[1:] & known[:-1] & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + count[:-1]))
+    begin = np.flatnonzero(new)
+    total = np.add.reduceat(count, begin) if len(begin) else count
+    return text[begin], start[begin], total, known[begin]
+
+
 def _windows(width: int):
     """Rows for the windows still open, by a hash of their words; ranges known to repeat pass through."""
 
@@ -159,6 +189,7 @@ def _windows(width: int):
             # Rows that share an id may differ in length; ranges beyond a text are another's.
             fits = start + count + width - 1 <= np.diff(words.first)[text]
             text, start, count, known = text[fits], start[fits], count[fits], known[fits]
+            text, start, count, known = _join_known(text, start, count, known)
             open_ = ~known
             each = count[open_]
             step = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
