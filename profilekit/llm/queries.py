@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.passages import remove_repeated_passages
+from profilekit.llm.simhash import near_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +17,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 20 words or more that occur earlier in the corpus, as digests."""
     kept = remove_repeated_passages(table(spark, folder, "documents"), width=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the near-duplicate group it belongs to."""
+    found = near_duplicates(table(spark, folder, "documents"), shingle=4, max_bits=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
