@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profilekit.llm.bpe import decode, encode, read_ranks
 from profilekit.llm.passages import remove_repeated_passages
 from profilekit.llm.simhash import near_duplicates
 
@@ -23,3 +27,16 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the near-duplicate group it belongs to."""
     found = near_duplicates(table(spark, folder, "documents"), shingle=4, max_bits=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def byte_level_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens, and what they decode to, as digests.
+
+    ``tokenizers`` is the folder that holds the rank file, by default the one that the environment
+    variable TOKENIZER_DIR names.
+    """
+    ranks = read_ranks(Path(tokenizers or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken")
+    tokens = encode(table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    digests = tokens.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"))
+    return decode(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
