@@ -17,11 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from profilekit.llm.words import U64, WHITE_SPACE, find_words, mix, pieces
+from profilekit.llm.words import BASES, U64, WHITE_SPACE, find_words, mix, pieces, sequence_hash
 
 ROUND = 0x9E3779B97F4A7C15
-#: Bases of the two hashes that together identify a sequence of words.
-BASES = (U64(0x9E3779B97F4A7C15), U64(0xD6E8FEB86659FD93))
 
 
 def _best_in_ranges(rank: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -94,18 +92,6 @@ def representatives(names: np.ndarray, first: np.ndarray, starts: np.ndarray, wi
     return name, place
 
 
-def sequence_hash(names: np.ndarray, starts: np.ndarray, length: np.ndarray | int, base: np.uint64) -> np.ndarray:
-    """A hash of ``length`` consecutive names from each start."""
-    length = np.broadcast_to(length, len(starts))
-    out = np.zeros(len(starts), U64)
-    for k in range(int(length.max(initial=0))):
-        if (more := k < length).all():
-            out = out * base + names[starts + k]
-        else:
-            out[more] = out[more] * base + names[starts[more] + k]
-    return out
-
-
 def window_starts(first: np.ndarray, width: int) -> np.ndarray:
     """Where windows of ``width`` words begin that lie within one text."""
     end = np.repeat(first[1:], np.diff(first))

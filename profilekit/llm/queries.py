@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.bpe import decode, encode, read_ranks
+from profilekit.llm.contamination import contamination_report
 from profilekit.llm.passages import remove_repeated_passages
 from profilekit.llm.simhash import near_duplicates
 
@@ -40,3 +41,10 @@ def byte_level_tokens(spark: SparkSession, folder: str, tokenizers: str | None =
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     digests = tokens.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"))
     return decode(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, ten words or a whole short item at a time."""
+    found = contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"), width=10)
+    items = F.sha2(F.array_join("item_ids", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated", "n_near")

@@ -32,6 +32,10 @@ WHITE_SPACE = _table([0x20, *range(0x09, 0x0E)])
 #: Bytes between words made of letters and digits: all of ASCII but 0-9, A-Z and a-z.
 NOT_ALPHANUMERIC = _table(c for c in range(128) if not chr(c).isalnum())
 
+#: Bases of two hashes that together identify a sequence of words.
+BASES = (U64(0x9E3779B97F4A7C15), U64(0xD6E8FEB86659FD93))
+
+#: For ``bytes.translate``: A-Z in lower case.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -45,6 +49,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def sequence_hash(names: np.ndarray, starts: np.ndarray, length: np.ndarray | int, base: np.uint64) -> np.ndarray:
+    """A hash of ``length`` consecutive names from each start."""
+    length = np.broadcast_to(length, len(starts))
+    out = np.zeros(len(starts), U64)
+    for k in range(int(length.max(initial=0))):
+        if (more := k < length).all():
+            out = out * base + names[starts + k]
+        else:
+            out[more] = out[more] * base + names[starts[more] + k]
+    return out
+
+
 @dataclass
 class Words:
     """The words of several texts, in order; ``first[k]:first[k + 1]`` are those of text k."""
