@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Pieces whose tokens a worker remembers before it starts afresh, and their longest length.
 MEMORY, LONGEST_KEPT = 300_000, 64
 
-FAN = 8  # each level of the bitmap sums up 256 bits of the one below
+BITS = [1 << k for k in range(256)]
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -32,94 +32,78 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x)}
 
 
-class RankQueue:
-    """Places waiting to be merged, by rank, and a three-level bitmap of the ranks that have any."""
-
-    def __init__(self) -> None:
-        self.top = 0
-        self.middle: dict[int, int] = {}
-        self.low: dict[int, int] = {}
-        self.places: dict[int, list[int]] = {}
-
-    def push(self, rank: int, place: int) -> None:
-        if rank in self.places:
-            heappush(self.places[rank], place)
-            return
-        self.places[rank] = [place]
-        block, group = rank >> FAN, rank >> 2 * FAN
-        self.low[block] = self.low.get(block, 0) | 1 << (rank & 255)
-        self.middle[group] = self.middle.get(group, 0) | 1 << (block & 255)
-        self.top |= 1 << group
-
-    def pop(self) -> tuple[int, int] | None:
-        """The leftmost place of the lowest rank; None if nothing waits."""
-        if not self.top:
-            return None
-        group = (self.top & -self.top).bit_length() - 1
-        bits = self.middle[group]
-        block = group << FAN | (bits & -bits).bit_length() - 1
-        bits = self.low[block]
-        rank = block << FAN | (bits & -bits).bit_length() - 1
-        places = self.places[rank]
-        place = heappop(places)
-        if not places:
-            del self.places[rank]
-            self.low[block] &= self.low[block] - 1
-            if not self.low[block]:
-                self.middle[group] &= self.middle[group] - 1
-                if not self.middle[group]:
-                    self.top &= self.top - 1
-        return rank, place
-
-
 class Encoder(dict):
-    """Maps a piece of text to its token ids; remembers short pieces, up to a bound."""
+    """Maps a piece of text to its token ids; remembers short pieces, up to a bound.
+
+    Pairs that can be merged wait in a bucket for each rank, and a bitmap of two levels says which
+    buckets hold any: ``low`` has 256 ranks to a number, one more number has a bit for each of ``low``.
+    So the next rank is found by two searches for a lowest set bit, however long the piece is.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, tuple[int, ...]] = {}
+        # Both are empty again after every piece.
+        self.low = [0] * ((max(ranks.values(), default=0) >> 8) + 1)
+        self.buckets: dict[int, list[int]] = {}
 
     def __reduce__(self):
         return Encoder, (self.ranks,)
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.merge(piece.encode())
+        ids = self.older.get(piece) or self.merge(piece.encode())
         if len(piece) <= LONGEST_KEPT:
             if len(self) >= MEMORY:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
     def merge(self, data: bytes) -> tuple[int, ...]:
         """Merges the pair of lowest rank, leftmost first, until no pair has a rank."""
-        ranks = self.ranks
+        ranks, low, buckets = self.ranks, self.low, self.buckets
         if data in ranks:
             return (ranks[data],)
-        n = len(data)
+        n, top = len(data), 0
         # Token k begins at byte k; after[k] is where the next one begins, before[k] the previous one.
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        waiting, due = RankQueue(), [-1] * n
-        for k in range(n - 1):
-            if (rank := ranks.get(data[k : k + 2])) is not None:
-                due[k] = rank
-                waiting.push(rank, k)
-        while (found := waiting.pop()) is not None:
-            rank, k = found
-            if due[k] != rank:  # stale: one of the pair has been merged since
-                continue
+        after, before, due = list(range(1, n + 2)), list(range(-1, n)), [None] * n
+        changed = range(n - 1)
+        while True:
+            for left in changed:
+                rank = due[left] = ranks.get(data[left : after[after[left]]])
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], left)
+                else:
+                    buckets[rank] = [left]
+                    low[rank >> 8] |= BITS[rank & 255]
+                    top |= 1 << (rank >> 8)
+            while top:
+                block = (top & -top).bit_length() - 1
+                bits = low[block]
+                rank = block << 8 | (bits & -bits).bit_length() - 1
+                bucket = buckets[rank]
+                k = heappop(bucket)
+                if not bucket:
+                    del buckets[rank]
+                    low[block] = bits = bits & (bits - 1)
+                    if not bits:
+                        top &= top - 1
+                if due[k] == rank:  # else stale: one of the pair has been merged since
+                    break
+            else:
+                break
             gone = after[k]
             after[k] = end = after[gone]
-            due[gone] = -1
+            due[gone] = due[k] = None
+            left = before[k]
             if end < n:
                 before[end] = k
-            for left in (before[k], k):
-                if left < 0:
-                    continue
-                right = after[left]
-                new = ranks.get(data[left : after[right]]) if right < n else None
-                due[left] = -1 if new is None else new
-                if new is not None:
-                    waiting.push(new, left)
+                changed = (k,) if left < 0 else (left, k)
+            else:
+                changed = () if left < 0 else (left,)
         out, k = [], 0
         while k < n:
             out.append(ranks[data[k : after[k]]])
