@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from profilekit.llm.bpe import decode, encode, read_ranks
 from profilekit.llm.contamination import contamination_report
+from profilekit.llm.lines import drop_template_lines
 from profilekit.llm.passages import remove_repeated_passages
 from profilekit.llm.simhash import near_duplicates
+from profilekit.llm.toxicity import score_toxicity, train_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +50,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"), width=10)
     items = F.sha2(F.array_join("item_ids", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated", "n_near")
+
+
+def toxicity_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to hold insults, contempt and toxic text at all, and the verdict."""
+    docs = table(spark, folder, "documents")
+    scores = score_toxicity(docs, train_toxicity(docs, table(spark, folder, "labels")))
+    return scores.withColumn("is_toxic", F.col("toxic") >= 0.5)
+
+
+def documents_without_template_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_template_lines(table(spark, folder, "documents"))

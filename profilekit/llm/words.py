@@ -38,6 +38,9 @@ BASES = (U64(0x9E3779B97F4A7C15), U64(0xD6E8FEB86659FD93))
 #: For ``bytes.translate``: A-Z in lower case.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
+#: For ``bytes.translate``: letters and digits in lower case, every other ASCII byte a space.
+PLAIN = bytes(0x20 if NOT_ALPHANUMERIC[c] else LOWER[c] for c in range(256))
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit numbers one to one, so that every bit depends on every other."""
