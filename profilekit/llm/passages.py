@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from profilekit.llm.words import BASES, U64, WHITE_SPACE, find_words, mix, pieces, sequence_hash
+from profilekit.llm.words import BASES, U64, WHITE_SPACE, find_words, mix, pieces, sequence_hash, window_starts
 
 ROUND = 0x9E3779B97F4A7C15
 
@@ -92,12 +92,6 @@ def representatives(names: np.ndarray, first: np.ndarray, starts: np.ndarray, wi
     return name, place
 
 
-def window_starts(first: np.ndarray, width: int) -> np.ndarray:
-    """Where windows of ``width`` words begin that lie within one text."""
-    end = np.repeat(first[1:], np.diff(first))
-    return np.flatnonzero(np.arange(first[-1]) + width <= end)
-
-
 def _known(keys: list[np.ndarray], order: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Which rows repeat one of the same keys that comes earlier in this batch."""
     by = np.lexsort((place, order, *keys))

@@ -5,15 +5,19 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.bpe import decode, encode, read_ranks
 from profilekit.llm.contamination import contamination_report
+from profilekit.llm.language import identify_languages
 from profilekit.llm.lines import drop_template_lines
 from profilekit.llm.passages import remove_repeated_passages
+from profilekit.llm.personal import KINDS, find_personal_data
+from profilekit.llm.quality import judge_quality
 from profilekit.llm.simhash import near_duplicates
 from profilekit.llm.toxicity import score_toxicity, train_toxicity
+from profilekit.llm.urls import judge_urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +66,31 @@ def toxicity_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_template_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return drop_template_lines(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality counts and whether it passes the limits and the outlier test."""
+    return judge_quality(table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed, by rule or by its likeness to URLs that rules judge."""
+    return judge_urls(table(spark, folder, "pages"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts of the exact kinds, a digest of their places, and all spans."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    exact = F.filter("spans", lambda s: s["kind"] < 4)
+    kinds = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, with letters learned from the documents."""
+    return identify_languages(table(spark, folder, "pages"), table(spark, folder, "documents"))
