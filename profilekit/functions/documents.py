@@ -1,7 +1,8 @@
 """Settings documents: validation and reading one numeric key from a JSON object.
 
-Two streaming JSON reads per document, both native: ``json_object_keys`` lists the top-level keys
-(null for text that is not a JSON object), which finds malformed documents and repeated keys;
+Streaming JSON reads, all native: ``json_object_keys`` lists the top-level keys (null for text that is
+not a JSON object), which finds malformed documents and repeated keys; the document's length as an
+array's only element finds text after it;
 ``get_json_object`` returns the key's value as text (numbers as written, strings unquoted, JSON
 null as SQL null), which is validated and converted. In wide projections both are computed once
 per row in their own projection (``with_document_number``/``with_document_problem``).
@@ -24,6 +25,10 @@ BAD_THRESHOLD = "bad_threshold"
 NUMERIC_TEXT = r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?infinity)\s*$"
 
 
+# A JSON string: in double quotes, without raw control characters.
+JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\[^\x00-\x1f][^"\\\x00-\x1f]*+)*+"'
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,7 +40,20 @@ def top_level_keys(doc: Column | str) -> Column:
 
 def value_text(doc: Column | str, key: str = THRESHOLD_KEY) -> Column:
     """The value of top-level ``key`` as text; null when missing, JSON null or unreadable."""
-    return F.get_json_object(_col(doc), f"$.{key}")
+    # A number beyond the range of a double is given as "Infinity", quotes included.
+    return F.regexp_replace(F.get_json_object(_col(doc), f"$.{key}"), r'^"(-?Infinity)"$', "$1")
+
+
+def is_one_object(doc: Column | str, keys: Column | str) -> Column:
+    """Whether the text is one JSON object, from its ``keys``; white space around it is allowed.
+
+    Spark's JSON functions ignore what follows a value and accept single quotes and raw control
+    characters, so the strings are taken out and the rest must hold no quote.
+    """
+    doc = _col(doc)
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    strict = ~F.regexp_replace(doc, JSON_STRING, "").rlike("[\"']")
+    return F.coalesce(_col(keys).isNotNull() & alone & strict, F.lit(False))
 
 
 def problem_of(doc: Column | str, keys: Column | str, text: Column | str) -> Column:
@@ -46,10 +64,8 @@ def problem_of(doc: Column | str, keys: Column | str, text: Column | str) -> Col
     one (booleans, objects, arrays, other text). A missing key and JSON null are valid.
     """
     doc, keys, text = _col(doc), _col(keys), _col(text)
-    trimmed = F.trim(doc)
-    braces = trimmed.startswith("{") & trimmed.endswith("}")
     return (
-        F.when(doc.isNull() | keys.isNull() | ~braces, F.lit(MALFORMED))
+        F.when(~is_one_object(doc, keys), F.lit(MALFORMED))
         .when(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(REPEATED_KEY))
         .when(text.isNotNull() & ~text.rlike(NUMERIC_TEXT), F.lit(BAD_THRESHOLD))
     )

@@ -53,9 +53,10 @@ def instant_to_local(c: Column | str, zone: str = DISPLAY_ZONE) -> Column:
 
 
 def parse_utc(c: Column | str) -> Column:
-    """Text to an instant; text without a zone or offset is read as UTC; unparseable text gives null."""
+    """Text to an instant, by its offset or zone name; text without one is read as UTC; unparseable text gives null."""
     text = F.trim(_col(c))
-    has_zone = text.rlike(r"(?i)\d(\s*(z|utc|gmt)|[+-]\d{2}:?\d{2})$")
+    has_zone = text.rlike(r"(?i):\d{2}(\.\d+)?\s*([+-]\d{1,2}(:?\d{2})?|[a-z][a-z0-9_+/:-]*)$")
+    text = F.regexp_replace(text, r"([+-]\d{2})(\d{2})$", "$1:$2")
     naive = text.try_cast("timestamp_ntz")
     from_naive = F.timestamp_seconds(F.lit(0)) + (naive - _epoch_ntz())
     return F.when(has_zone, text.try_cast("timestamp")).otherwise(from_naive)

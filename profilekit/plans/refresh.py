@@ -8,6 +8,7 @@ running against real targets pass them explicitly.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,7 +135,7 @@ def incremental_sync_checkpoint(
 
     changed = stage(
         jobs.changed_vehicles_since_mark(spark, source_dir, since),
-        f"{root}/changed_entities/run={run_ts.strftime('%Y%m%dT%H%M%S%f')}",
+        f"{root}/changed_entities/run={run_ts.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}",
     )
     summary = changed.agg(
         F.max("updatedAt_entity").alias("last_sync_ts"), F.count(F.lit(1)).alias("changed_rows")

@@ -15,14 +15,30 @@ from pyspark.sql.types import StructType
 from profilekit.sources.schemas import SECOND_DATABASE_TABLES, SOURCE_TABLES, schema_of
 
 
+class MissingColumnsError(ValueError):
+    """Raised when a source table lacks declared columns."""
+
+
 def table_path(source_dir: str, table: str) -> str:
     """Location of a table's snapshot: one Parquet dataset per table, named ``<table>.parquet``."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Full snapshot of one table from a folder of Parquet datasets, with its declared schema."""
-    return spark.read.schema(schema_of(table)).parquet(table_path(source_dir, table))
+    """Full snapshot of one table from a folder of Parquet datasets, with its declared schema.
+
+    Fails if the files lack a declared column: Spark would read it as nulls.
+    """
+    path, schema = table_path(source_dir, table), schema_of(table)
+    require_columns(spark.read.parquet(path).columns, schema, table)
+    return spark.read.schema(schema).parquet(path)
+
+
+def require_columns(columns: list[str], schema: StructType, table: str) -> None:
+    """Raises ``MissingColumnsError`` for declared columns that are not there, ignoring case."""
+    there = {c.lower() for c in columns}
+    if missing := [f.name for f in schema.fields if f.name.lower() not in there]:
+        raise MissingColumnsError(f"table {table} lacks the columns {', '.join(missing)}")
 
 
 def read_jdbc_table(
@@ -57,7 +73,10 @@ def read_jdbc_table(
         )
     df = reader.load()
     base = table.split(".")[-1]
-    return conform(df, schema_of(base)) if _declared(base) else df
+    if not _declared(base):
+        return df
+    require_columns(df.columns, schema_of(base), base)
+    return conform(df, schema_of(base))
 
 
 def jdbc_bounds(

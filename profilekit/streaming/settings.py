@@ -91,7 +91,8 @@ def run_settings_stream(
         compact(spark, root)
 
 
-def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def _batch_ids(spark: SparkSession, folder: str, prefix: str, finished: bool = False) -> list[int]:
+    """Numbers of the folders with a prefix; with ``finished``, only of those written to the end."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -100,6 +101,8 @@ def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     ids = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
+        if finished and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
         if status.isDirectory() and name.startswith(prefix):
             ids.append(int(name[len(prefix):]))
     return ids
@@ -111,7 +114,7 @@ def _last_batch(spark: SparkSession, root: str) -> int | None:
 
 
 def _last_snapshot(spark: SparkSession, root: str) -> int | None:
-    ids = _batch_ids(spark, f"{root}/snapshots", "through=")
+    ids = _batch_ids(spark, f"{root}/snapshots", "through=", finished=True)
     return max(ids) if ids else None
 
 

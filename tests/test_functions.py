@@ -170,3 +170,35 @@ def test_parse_utc(spark):
     got = [r[0] for r in rows.select(parse_utc(F.col("v"))).collect()]
     assert got[0] == got[1] == utc(2024, 1, 1).replace(tzinfo=None)
     assert got[2] is None
+
+
+@pytest.mark.parametrize(
+    ("doc", "problem", "value"),
+    [
+        ('{"overallThreshold":5}\n', None, 5.0),
+        ('\t\n{"overallThreshold":5}', None, 5.0),
+        ('{"overallThreshold":1e400}', None, float("inf")),
+        ('{"a":{"x":1,"x":2},"t":"it\'s \\" fine","overallThreshold":5}', None, 5.0),
+        ('{"overallThreshold":5}{"overallThreshold":9}', "malformed", None),
+        ('{"overallThreshold":5} junk }', "malformed", None),
+        ("{'overallThreshold':5}", "malformed", None),
+        ('{"a":"\t","overallThreshold":5}', "malformed", None),
+        ("[]", "malformed", None),
+        ("", "malformed", None),
+    ],
+)
+def test_a_document_is_exactly_one_json_object(spark, doc, problem, value):
+    assert _one(spark, doc, document_problem) == problem
+    if problem is None:
+        assert _one(spark, doc, json_number) == value
+
+
+@pytest.mark.parametrize(
+    ("text", "hour"),
+    [("12:00:00+05", 7), ("12:00:00+05:00", 7), ("12:00:00+0500", 7), ("12:00:00Z", 12), ("12:00:00 Asia/Karachi", 7), ("12:00:00", 12), ("12:00:00.5 UTC", 12)],
+)
+def test_text_instants_with_every_kind_of_zone(spark, text, hour):
+    from profilekit.functions.times import parse_utc
+
+    seconds = spark.range(1).select(F.unix_seconds(parse_utc(F.lit(f"2024-01-01 {text}")))).first()[0]
+    assert seconds == 1704067200 + hour * 3600
