@@ -32,8 +32,11 @@ def _triples(text: bytes) -> np.ndarray:
     return np.bincount((a[:-2] * 961 + a[1:-1] * 31 + a[2:]) % SLOTS, minlength=SLOTS) if len(a) > 2 else np.zeros(SLOTS, np.int64)
 
 
-def train_letters(docs: DataFrame, sample: int = 5000, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages and the log-probability of each slot in them, from at most ``sample`` rows, whole texts."""
+def train_letters(docs: DataFrame, sample: int = 5000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
+    """Languages and the log-probability of each slot in them, learned from whole texts.
+
+    These are the rows with a text and a language that have the ``sample`` least hashes of their ids.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,8 +47,9 @@ def train_letters(docs: DataFrame, sample: int = 5000, text_col: str = "text", l
                 slots = np.flatnonzero(counts)
                 yield pa.record_batch([pa.array([lang] * len(slots), pa.string()), pa.array(slots), pa.array(counts[slots])], ["lang", "slot", "n"])
 
-    known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
-    chosen = known.orderBy(F.xxhash64("text"), "lang").limit(sample)
+    known = docs.select(F.xxhash64(id_col).alias("hash"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
+    last = known.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    chosen = known.where(F.col("hash") <= F.lit(last)).select("lang", "text")
     rows = chosen.mapInArrow(run, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).collect()
     langs = sorted({r.lang for r in rows})
     counts = np.full((len(langs), SLOTS), 0.5)
@@ -57,7 +61,7 @@ def train_letters(docs: DataFrame, sample: int = 5000, text_col: str = "text", l
 def identify_languages(pages: DataFrame, docs: DataFrame, strength: float = 5.0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id_col``, ``language``, ``probability``, ``declared`` and ``host`` for every row of ``pages``.
 
-    ``docs`` (``text``, ``lang``) teaches the letters of each language. ``strength`` is how many pages a
+    ``docs`` (``doc_id``, ``text``, ``lang``) teaches the letters of each language. ``strength`` is how many pages a
     group's wider group counts for. A page's own text does not count among its host's pages. Null or
     empty pages go by host and suffix alone; without any known language, ``language`` is null.
     """
