@@ -19,13 +19,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from profilekit.plans import approx, jobs, quality, refresh
+from profilekit.plans import approx, incremental, jobs, quality, refresh
 from profilekit.session import local_session
 from profilekit.streaming import settings as streaming
 
 JOBS = {
     name: getattr(module, name)
-    for module in (jobs, quality, refresh, approx, streaming)
+    for module in (jobs, quality, refresh, approx, incremental, streaming)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))

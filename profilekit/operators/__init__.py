@@ -1,11 +1,9 @@
 """DataFrame-to-DataFrame operators: enrichment joins and latest version per key."""
 
 from profilekit.operators.joins import (
-    bounded_broadcast,
     enrich,
     key_match,
     key_pair_names,
-    null_safe_join,
     resolve_label,
     with_key_pair,
     with_suffix,
@@ -14,13 +12,11 @@ from profilekit.operators.versions import Order, latest_per_key, newest, oldest,
 
 __all__ = [
     "Order",
-    "bounded_broadcast",
     "enrich",
     "key_match",
     "key_pair_names",
     "latest_per_key",
     "newest",
-    "null_safe_join",
     "oldest",
     "resolve_label",
     "sort_key",

@@ -1,8 +1,7 @@
 """Enrichment joins: equi-joins with optional null-key matching, clash suffixes and lookups.
 
-Join strategy is left to Catalyst and AQE (sort-merge by default, broadcast when the runtime size
-of a side is small, skewed partitions split at run time). An explicit broadcast hint is only given
-through ``bounded_broadcast``, after the side's row count has been checked against a bound.
+Join strategy is left to Catalyst and AQE: sort-merge by default, broadcast when a side is small,
+skewed partitions split at run time.
 """
 
 from __future__ import annotations
@@ -13,21 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Row bound under which a lookup table may be broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap whatever the table's size; a table
-    that has outgrown the bound is joined by a shuffle instead of exhausting executor memory.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def key_match(left: Column, right: Column, match_nulls: bool) -> Column:
     """Equality of join keys; with ``match_nulls`` a null key matches a null key."""
     return left.eqNullSafe(right) if match_nulls else left == right
@@ -55,28 +39,6 @@ def with_key_pair(df: DataFrame, key: str, name: str | None = None) -> DataFrame
     return df.withColumns({value: F.coalesce(col, default), is_null: col.isNull()})
 
 
-def null_safe_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "left",
-    keep_left_pair: bool = False,
-) -> DataFrame:
-    """Join on ``left_key <=> right_key`` through key pairs; the pair columns are dropped after.
-
-    A side that already carries the pair of its key (for example a grouping by it) keeps its
-    partitioning; only the other side is shuffled. With ``keep_left_pair`` the left pair stays, so
-    a following null-safe join on the same left key reuses this join's partitioning.
-    """
-    lv, ln = key_pair_names("l_" + left_key)
-    rv, rn = key_pair_names(right_key)
-    l = with_key_pair(left, left_key, "l_" + left_key)
-    r = with_key_pair(right, right_key)
-    joined = l.join(r, (F.col(lv) == F.col(rv)) & (F.col(ln) == F.col(rn)), how)
-    return joined.drop(rv, rn) if keep_left_pair else joined.drop(lv, ln, rv, rn)
-
-
 def with_suffix(right: DataFrame, left: DataFrame, suffix: str, keep: Iterable[str] = ()) -> DataFrame:
     """Rename the columns of ``right`` that clash with ``left`` by appending ``suffix``."""
     keep = set(keep)

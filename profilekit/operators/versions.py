@@ -5,8 +5,7 @@ reducer as one row per map task instead of as one huge group:
 
 * the default is ``row_number() = 1`` over a window; Spark plans it with a partial
   ``WindowGroupLimit`` ahead of the exchange that keeps only each task's best row per key;
-* when the number of rows per key or the key's null-safe pair is requested too, or the input is a
-  stream (where such windows are not available), the choice is an aggregation (``min_by`` over a
+* when the number of rows per key is requested too, or the input is a stream (where such windows are not available), the choice is an aggregation (``min_by`` over a
   sort key) that is combined map-side and, on a stream, kept as state per key. Descending order on
   strings is only available on the window plan.
 """
@@ -20,8 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from profilekit.operators.joins import key_pair_names, with_key_pair
-
 
 @dataclass(frozen=True)
 class Order:
@@ -83,31 +80,18 @@ def latest_per_key(
     keys: Sequence[str],
     orders: Sequence[Order],
     count_as: str | None = None,
-    key_pair: str | None = None,
 ) -> DataFrame:
     """One row per distinct key (null keys form one group): the first row in ``orders``.
 
     Returns the key columns followed by the chosen row's other columns, plus the number of rows of
     the key as ``count_as`` when given. Rows that tie on every order key are interchangeable, so
     callers add enough tie-breakers for a deterministic result.
-
-    With ``key_pair`` (the single key's name) rows are grouped by the key's null-safe pair, which
-    is kept in the output, so a following ``null_safe_join`` on that key reuses the partitioning.
     """
     payload = [c for c in df.columns if c not in keys]
-    if count_as is None and key_pair is None and not df.isStreaming:
+    if count_as is None and not df.isStreaming:
         return _first_in_window(df, keys, orders)
     chosen = F.min_by(F.struct(*[F.col(f"`{c}`") for c in payload]), sort_key(df, orders)).alias("__row")
     aggs = [chosen] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
-    if key_pair:
-        (key,) = keys
-        value, is_null = key_pair_names(key_pair)
-        paired = with_key_pair(df, key, key_pair)
-        grouped = paired.groupBy(value, is_null).agg(*aggs)
-        restored = F.when(~F.col(is_null), F.col(value)).alias(key)
-        cols = [restored] + [F.col(f"__row.`{c}`").alias(c) for c in payload]
-        cols += [F.col(count_as)] if count_as else []
-        return grouped.select(*cols, value, is_null)
     grouped = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(*aggs)
     cols = [F.col(f"`{k}`") for k in keys] + [F.col(f"__row.`{c}`").alias(c) for c in payload]
     if count_as:

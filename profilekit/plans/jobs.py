@@ -11,14 +11,15 @@ from __future__ import annotations
 import math
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profilekit.functions.codes import map_codes, member_flag, suffix_flag
+from profilekit.functions.codes import fill_default, map_codes, member_flag, suffix_flag
+from profilekit.functions.documents import json_number
 from profilekit.functions.names import any_rule_matches, canonical_from_tokens, maker_tokens, with_canonical_maker
 from profilekit.functions.nulls import nan_to_null, scrub_nulls, scrub_placeholder
 from profilekit.functions.times import MAX_EPOCH_SECONDS, epoch_to_local, epoch_to_timestamp, utc_instant, valid_epoch
-from profilekit.operators.joins import enrich, key_match, key_pair_names, with_key_pair
+from profilekit.operators.joins import enrich, key_match, key_pair_names, resolve_label, with_key_pair
 from profilekit.operators.versions import latest_per_key, newest, oldest
 from profilekit.plans import profile as P
 from profilekit.plans import publish, quality
@@ -202,7 +203,7 @@ def vehicle_client_suffixed(spark: SparkSession, source_dir: str) -> DataFrame:
 def client_manager_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Partner clients with manager ids replaced by cleaned staff usernames."""
     c = P.partner_clients(_read(spark, source_dir, "client_details"))
-    named = P.manager_names(c, _read(spark, source_dir, "users"), CONFIG)
+    named = P.manager_names(c, _read(spark, source_dir, "users"))
     return named.select(
         "id",
         "loginId",
@@ -214,7 +215,7 @@ def client_manager_names(spark: SparkSession, source_dir: str) -> DataFrame:
 def vehicle_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each vehicle's carrier, found through its SIM card."""
     e = _read(spark, source_dir, "entities").select("entityId", "simId")
-    sims = P.sim_carriers(_read(spark, source_dir, "sim_details"), _read(spark, source_dir, "service_providers"), CONFIG)
+    sims = P.sim_carriers(_read(spark, source_dir, "sim_details"), _read(spark, source_dir, "service_providers"))
     joined = e.join(sims, "simId", "left")
     return joined.select(
         "entityId", "simId", "serviceProviderId", scrub_placeholder(F.col("service_provider_name")).alias("service_provider_name")
@@ -239,7 +240,7 @@ def vehicle_calibrations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def device_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every device registration with its model name and type."""
-    return P.device_dimension(_read(spark, source_dir, "device_details"), _read(spark, source_dir, "device_models"), CONFIG)
+    return P.device_dimension(_read(spark, source_dir, "device_details"), _read(spark, source_dir, "device_models"))
 
 
 def vehicle_device_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -312,6 +313,37 @@ def client_unknown_managers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def account_manager_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per key account manager: the partner's clients, their vehicles, how many of these are activated,
+    and the clients' potential fleet.
+
+    A login with several client records counts once, by its most recently updated record, and so do its
+    vehicles. Vehicles are counted per login first, so a large fleet moves as one row.
+    """
+    clients = P.partner_clients(_read(spark, source_dir, "client_details"), CONFIG.partner_id)
+    clients = _latest_by_update(
+        clients.select("loginId", "id", "keyAccountManager", "totalPotentialVehicles", "updatedAt", "createdAt"), "loginId", "id"
+    )
+    fleets = _read(spark, source_dir, "entities").groupBy(F.col("clientLoginId").alias("__login")).agg(
+        F.count(F.lit(1)).alias("vehicles"), F.count_if(F.col("status") == 1).alias("activated")
+    )
+    managers = (
+        clients.join(fleets, key_match(F.col("loginId"), F.col("__login"), True), "left")
+        .groupBy("keyAccountManager")
+        .agg(
+            F.count(F.lit(1)).alias("clients"),
+            F.coalesce(F.sum("vehicles"), F.lit(0)).alias("vehicles"),
+            F.coalesce(F.sum("activated"), F.lit(0)).alias("activated"),
+            F.sum("totalPotentialVehicles").alias("potential_vehicles"),
+        )
+    )
+    named = resolve_label(managers, "keyAccountManager", _read(spark, source_dir, "users"), "id", "username", "username")
+    return named.select(
+        "keyAccountManager", scrub_placeholder(F.col("username")).alias("username"),
+        "clients", "vehicles", "activated", "potential_vehicles",
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Latest versions
 
@@ -329,9 +361,9 @@ def stale_device_settings(spark: SparkSession, source_dir: str, max_age_days: in
     count whole days before the history's newest ``updated_at``, so the report is reproducible.
     """
     history = _read(spark, source_dir, "vehicle_algo_details")
-    as_of = history.agg(F.unix_micros(F.max("updated_at")).alias("m")).first()["m"]
+    newest_update = history.select(F.unix_micros(F.max("updated_at"))).scalar()
     chosen = P.chosen_settings(history).where(F.col("uniqueid").isNotNull())
-    age = F.floor((F.lit(as_of) - F.unix_micros(F.col("updated_at"))) / F.lit(86_400_000_000)).cast("long")
+    age = F.floor((newest_update - F.unix_micros(F.col("updated_at"))) / F.lit(86_400_000_000)).cast("long")
     stale = chosen.select("uniqueid", "updated_at", age.alias("age_days")).where(
         F.col("updated_at").isNull() | (F.col("age_days") >= max_age_days)
     )
@@ -345,7 +377,7 @@ def stale_device_settings(spark: SparkSession, source_dir: str, max_age_days: in
     return joined.select("uniqueid", "updated_at", "age_days", F.coalesce(F.col("vehicles"), F.lit(0)).alias("vehicles"))
 
 
-def _latest_by_update(df: DataFrame, key: str, tiebreak: str, count_as: str) -> DataFrame:
+def _latest_by_update(df: DataFrame, key: str, tiebreak: str, count_as: str | None = None) -> DataFrame:
     ranked = df.withColumns({"__updated": valid_epoch(F.col("updatedAt")), "__created": valid_epoch(F.col("createdAt"))})
     latest = latest_per_key(
         ranked, [key], [newest("__updated"), oldest("__created"), oldest(tiebreak)], count_as=count_as
@@ -375,6 +407,47 @@ def latest_device_registration(spark: SparkSession, source_dir: str) -> DataFram
     return latest.select("uniqueDeviceId", "id", "deviceModelId", "status", "registrations")
 
 
+def device_threshold_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of constant fuel-alert threshold per device, from the settings history.
+
+    A settings row is in force from its update until the device's next one. Rows without an update
+    time or with an invalid document do not count; of rows with the same update time the first created
+    does. Null keys are one device. The last period of a device is open (``valid_to`` is null).
+
+    A device may hold a large part of the history, so its rows are compared day by day, and the days
+    are linked through one row for each: how the day ended and when its first period began.
+    """
+    history = _read(spark, source_dir, "vehicle_algo_details").where(F.col("updated_at").isNotNull())
+    valid = quality.split_on_reason(quality.settings_problems(history), failing=False)
+    counting = latest_per_key(valid, ["uniqueid", "updated_at"], [oldest("created_at"), oldest("algo_params")])
+    threshold = fill_default(json_number(F.col("algo_params")), CONFIG.default_threshold)
+    steps = counting.select(
+        "uniqueid", "updated_at", threshold.alias("overallThreshold"), F.unix_date(F.to_date("updated_at")).alias("day")
+    )
+    in_day = Window.partitionBy("uniqueid", "day").orderBy("updated_at")
+    across_days = Window.partitionBy("uniqueid").orderBy("day")
+
+    days = steps.groupBy("uniqueid", "day").agg(F.max_by("overallThreshold", "updated_at").alias("last"))
+    days = days.select("uniqueid", "day", F.lag("last").over(across_days).alias("carried"))
+    before = F.coalesce(F.lag("overallThreshold").over(in_day), F.col("carried"))
+    starts = _join_days(steps, days).withColumn("before", before)
+    starts = starts.where(~F.col("before").eqNullSafe(F.col("overallThreshold"))).drop("before", "carried")
+
+    days = starts.groupBy("uniqueid", "day").agg(F.min("updated_at").alias("first"))
+    days = days.select("uniqueid", "day", F.lead("first").over(across_days).alias("next_day"))
+    valid_to = F.coalesce(F.lead("updated_at").over(in_day), F.col("next_day"))
+    return _join_days(starts, days).select(
+        "uniqueid", F.col("updated_at").alias("valid_from"), valid_to.alias("valid_to"), "overallThreshold"
+    )
+
+
+def _join_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their device's day; null devices match."""
+    days = days.withColumnsRenamed({"uniqueid": "__device", "day": "__day"})
+    same = F.col("uniqueid").eqNullSafe(F.col("__device")) & (F.col("day") == F.col("__day"))
+    return rows.join(days, same).drop("__device", "__day")
+
+
 # ---------------------------------------------------------------------------------------------
 # Fan-out reports
 
@@ -435,10 +508,10 @@ def profile_row_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     records, calibration rows and device registrations. Uses the profile's own join plan, pruned
     to the id columns.
     """
-    bridges = P.profile_bridges(load_sources(spark, source_dir), CONFIG)
-    vehicles = _read(spark, source_dir, "entities").select("entityId")
+    t = load_sources(spark, source_dir)
+    bridges = P.profile_bridges(P.partner_vehicles(t.entities, t.client_details, CONFIG), t, CONFIG)
     return (
-        vehicles.join(bridges["client"].select("entityId", "clientId"), "entityId", "inner")
+        bridges["client"].select("entityId", "clientId")
         .join(bridges["calibration"].select("entityId", "fuelCalibrationId"), "entityId", "left")
         .join(bridges["device"].select("entityId", "deviceId"), "entityId", "left")
     )
@@ -485,7 +558,7 @@ def profile_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     return per_vehicle.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("profile_rows"),
-        F.count_distinct("entityId").alias("distinct_entities"),
+        F.count(F.lit(1)).alias("distinct_entities"),
         F.coalesce(F.sum("xlsx"), F.lit(0)).cast("long").alias("rows_calibration_xlsx"),
         F.coalesce(F.sum(F.col("rows") * F.col("threshold")), F.lit(0.0)).alias("threshold_sum"),
     )

@@ -1,16 +1,16 @@
 """The vehicle profile: nine source tables joined into one cleaned, denormalised row set.
 
-Plan shape. The vehicle table is the widest input, so it is shuffled once. Each lookup (client,
-carrier, device and settings) is resolved on a narrow bridge of four vehicle keys, re-keyed by
+Plan shape. Only vehicles of the partner's clients are looked up. Each lookup (client,
+carrier, device and settings) is resolved on a narrow bridge of vehicle keys, re-keyed by
 ``entityId``, and all bridges are joined to the vehicle rows in a single stage that shares the
-``entityId`` partitioning. Skewed keys (one large fleet, null or shared device keys) only ever
-meet the narrow bridge, where adaptive execution splits hot partitions.
+``entityId`` partitioning. Skewed keys (one large fleet, null or shared device keys) meet
+joins whose hot partitions adaptive execution can split.
 
 Semantics. The client join is inner, all others are left joins; none deduplicates, so a login
 with two client records or a vehicle with several calibrations or device registrations yields
-several rows. Null client and device keys match null keys. Cleaning runs after the joins: derived
-values (spreadsheet flag, canonical maker, threshold) are computed from raw values, then every
-placeholder string and NaN becomes null, then codes are labelled and the columns are shaped.
+several rows. Null client and device keys match null keys. Each source row is cleaned once, before
+it is joined: derived values (spreadsheet flag, canonical maker, threshold) are computed from raw
+values, then every placeholder string and NaN becomes null. Join keys are compared raw.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from profilekit.functions.documents import with_document_number
 from profilekit.functions.names import MAKER_RULES, NOISE_WORDS, MakerRule, with_canonical_maker
 from profilekit.functions.nulls import PLACEHOLDERS, scrub_nulls
 from profilekit.functions.times import epoch_to_local, epoch_to_timestamp, instant_literal, instant_to_local
-from profilekit.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, key_match
+from profilekit.operators.joins import key_match, resolve_label
 from profilekit.operators.versions import newest, oldest, latest_per_key
 from profilekit.sources.tables import SourceTables
 
@@ -133,7 +133,6 @@ class ProfileConfig:
     local_timestamps: bool = False
     match_null_keys: bool = True
     strict_settings: bool = True
-    lookup_max_rows: int = BROADCAST_MAX_ROWS
 
 
 # ---------------------------------------------------------------------------------------------
@@ -148,25 +147,21 @@ def partner_clients(clients: DataFrame, partner_id: int = PARTNER_ID) -> DataFra
 SETTINGS_ORDER = (newest("updated_at"), oldest("created_at"), oldest("algo_params"))
 
 
-def chosen_settings(history: DataFrame, keep_key_pair: bool = False) -> DataFrame:
+def chosen_settings(history: DataFrame) -> DataFrame:
     """One settings row per device key (null keys one group): newest update, then oldest creation,
     nulls last in both, then the smallest document. The row is chosen before its document is read.
-
-    With ``keep_key_pair`` the rows are grouped by the key's null-safe pair, which stays in the
-    output for a following ``null_safe_join`` on ``uniqueid``.
     """
     rows = history.select("uniqueid", "updated_at", "created_at", "algo_params")
-    return latest_per_key(rows, ["uniqueid"], SETTINGS_ORDER, key_pair="uniqueid" if keep_key_pair else None)
+    return latest_per_key(rows, ["uniqueid"], SETTINGS_ORDER)
 
 
-def latest_settings(history: DataFrame, strict: bool = True, keep_key_pair: bool = False) -> DataFrame:
+def latest_settings(history: DataFrame, strict: bool = True) -> DataFrame:
     """Chosen settings row per device with its raw ``overallThreshold`` (NaN kept, missing null).
 
     With ``strict`` a chosen document that is malformed, repeats a key or holds a non-numeric
     threshold fails the job; documents of rows that are not chosen never matter.
     """
-    chosen = chosen_settings(history, keep_key_pair)
-    return with_document_number(chosen, "algo_params", "overallThreshold", strict=strict)
+    return with_document_number(chosen_settings(history), "algo_params", "overallThreshold", strict=strict)
 
 
 def device_thresholds(history: DataFrame, config: ProfileConfig = ProfileConfig()) -> DataFrame:
@@ -204,18 +199,13 @@ def vehicle_thresholds(
     )
 
 
-def manager_names(clients: DataFrame, users: DataFrame, config: ProfileConfig = ProfileConfig()) -> DataFrame:
+def manager_names(clients: DataFrame, users: DataFrame) -> DataFrame:
     """Clients with zonal and key-account manager ids replaced by usernames (raw, not cleaned).
 
-    ``users`` is a staff list from the second database; it is broadcast when its size is within the
-    configured bound, otherwise joined by shuffle. An unknown or null id gives null.
+    ``users`` is a staff list from the second database. An unknown or null id gives null.
     """
-    staff = bounded_broadcast(users.select("id", "username"), config.lookup_max_rows)
-    zonal = staff.select(F.col("id").alias("__zm_id"), F.col("username").alias("zonalManager_client"))
-    account = staff.select(F.col("id").alias("__kam_id"), F.col("username").alias("keyAccountManager_client"))
-    out = clients.join(zonal, F.col("zonalManager") == F.col("__zm_id"), "left")
-    out = out.join(account, F.col("keyAccountManager") == F.col("__kam_id"), "left")
-    return out.drop("__zm_id", "__kam_id")
+    out = resolve_label(clients, "zonalManager", users, "id", "username", "zonalManager_client")
+    return resolve_label(out, "keyAccountManager", users, "id", "username", "keyAccountManager_client")
 
 
 def client_dimension(
@@ -228,7 +218,7 @@ def client_dimension(
 
     Times are wall-clock times in ``config.display_zone`` when ``local_times``, else UTC instants.
     """
-    named = manager_names(partner_clients(clients, config.partner_id), users, config)
+    named = manager_names(partner_clients(clients, config.partner_id), users)
     convert = (lambda c: epoch_to_local(c, config.display_zone)) if local_times else epoch_to_timestamp
     shaped = named.select(
         "id",
@@ -248,23 +238,18 @@ def client_dimension(
     return scrub_nulls(shaped, config.placeholders)
 
 
-def device_dimension(devices: DataFrame, models: DataFrame, config: ProfileConfig = ProfileConfig()) -> DataFrame:
+def device_dimension(devices: DataFrame, models: DataFrame) -> DataFrame:
     """Every device registration with its model name and type (null for an unknown model)."""
-    model = bounded_broadcast(
-        models.select(F.col("id").alias("__model_id"), "model_name", "devicetype"), config.lookup_max_rows
-    )
+    model = models.select(F.col("id").alias("__model_id"), "model_name", "devicetype")
     joined = devices.select("id", "uniqueDeviceId", "deviceModelId").join(
         model, F.col("deviceModelId") == F.col("__model_id"), "left"
     )
     return joined.select("id", "uniqueDeviceId", "deviceModelId", "model_name", "devicetype")
 
 
-def sim_carriers(sims: DataFrame, providers: DataFrame, config: ProfileConfig = ProfileConfig()) -> DataFrame:
+def sim_carriers(sims: DataFrame, providers: DataFrame) -> DataFrame:
     """Each SIM with its carrier id and raw carrier name."""
-    carrier = bounded_broadcast(
-        providers.select(F.col("id").alias("__sp_id"), F.col("name").alias("service_provider_name")),
-        config.lookup_max_rows,
-    )
+    carrier = providers.select(F.col("id").alias("__sp_id"), F.col("name").alias("service_provider_name"))
     joined = sims.select("id", "serviceProviderId").join(carrier, F.col("serviceProviderId") == F.col("__sp_id"), "left")
     return joined.select(F.col("id").alias("simId"), "serviceProviderId", "service_provider_name")
 
@@ -285,43 +270,31 @@ def calibration_dimension(fuel: DataFrame, config: ProfileConfig = ProfileConfig
 # The profile
 
 
-def profile_bridges(t: SourceTables, config: ProfileConfig) -> dict[str, DataFrame]:
-    """The lookups resolved on narrow vehicle keys, each keyed by ``entityId``."""
-    keys = t.entities.select("entityId", "clientLoginId", "simId", "deviceUniqueId_fk")
-    nulls = config.match_null_keys
+def partner_vehicles(entities: DataFrame, clients: DataFrame, config: ProfileConfig = ProfileConfig()) -> DataFrame:
+    """The vehicles that belong to a client of the partner, one row each."""
+    logins = partner_clients(clients, config.partner_id).select(F.col("loginId").alias("__login")).distinct()
+    return entities.join(logins, key_match(F.col("clientLoginId"), F.col("__login"), config.match_null_keys), "left_semi")
 
-    clients = manager_names(partner_clients(t.client_details, config.partner_id), t.users, config)
-    client_cols = clients.select(
-        F.col("id").alias("clientId"),
-        F.col("loginId").alias("__login"),
-        F.col("clientName").alias("clientName_client"),
-        "pincode",
-        F.col("createdAt").alias("__client_created"),
-        F.col("updatedAt").alias("__client_updated"),
-        "partnerLoginId",
-        "zone",
-        "serviceType",
-        "channelPartnerType",
-        "totalPotentialVehicles",
-        "zonalManager_client",
-        "keyAccountManager_client",
-    )
-    client = keys.select("entityId", "clientLoginId").join(
-        client_cols, key_match(F.col("clientLoginId"), F.col("__login"), nulls), "inner"
-    ).drop("clientLoginId", "__login")
 
-    carrier = keys.select("entityId", "simId").join(
-        sim_carriers(t.sim_details, t.service_providers, config), "simId", "left"
-    ).select("entityId", "service_provider_name")
+def profile_bridges(vehicles: DataFrame, t: SourceTables, config: ProfileConfig) -> dict[str, DataFrame]:
+    """The lookups of ``vehicles``, cleaned and keyed by ``entityId``; without a match there is no row."""
+    clients = client_dimension(t.client_details, t.users, config, local_times=config.local_timestamps)
+    client = vehicles.select("entityId", "clientLoginId").join(
+        clients.withColumnRenamed("id", "clientId"),
+        key_match(F.col("clientLoginId"), F.col("loginId"), config.match_null_keys),
+    ).drop("clientLoginId", "loginId")
+
+    carriers = sim_carriers(t.sim_details, scrub_nulls(t.service_providers, config.placeholders))
+    carrier = vehicles.select("entityId", "simId").join(carriers, "simId").select("entityId", "service_provider_name")
 
     # Registrations and settings are two separate bridges, each re-keyed by entityId right after
     # its join: a hot device key (null, or shared by many vehicles) then sits in a standalone join
     # whose skewed partition adaptive execution can split without breaking a downstream layout.
-    devices = device_dimension(t.device_details, t.device_models, config).select(
+    devices = device_dimension(t.device_details, scrub_nulls(t.device_models, config.placeholders)).select(
         F.col("id").alias("deviceId"), "uniqueDeviceId", "model_name", "devicetype"
     )
-    vehicle_devices = keys.select("entityId", "deviceUniqueId_fk")
-    device = _device_join(vehicle_devices, devices, "uniqueDeviceId", "left", config).select(
+    vehicle_devices = vehicles.select("entityId", "deviceUniqueId_fk")
+    device = _device_join(vehicle_devices, devices, "uniqueDeviceId", "inner", config).select(
         "entityId", "deviceId", "model_name", "devicetype"
     )
     thresholds = device_thresholds(t.vehicle_algo_details, config)
@@ -329,9 +302,8 @@ def profile_bridges(t: SourceTables, config: ProfileConfig) -> dict[str, DataFra
         "entityId", "overallThreshold"
     )
 
-    calibration = t.fuel_calibration_detail.select(
-        F.col("vehicleId").alias("entityId"), F.col("id").alias("fuelCalibrationId"), *CALIBRATION_COLUMNS
-    ).where(F.col("entityId").isNotNull())
+    calibration = calibration_dimension(t.fuel_calibration_detail.where(F.col("vehicleId").isNotNull()), config)
+    calibration = calibration.withColumnsRenamed({"vehicleId": "entityId", "id": "fuelCalibrationId"})
     return {"client": client, "carrier": carrier, "device": device, "settings": settings, "calibration": calibration}
 
 
@@ -343,24 +315,21 @@ def build_profile(
     """The profile row set: one row per vehicle x partner client record x calibration x device
     registration, with the 85 profile columns and, when ``run_ts`` is given, the two audit columns
     ``created_at`` and ``updated_at`` set to that instant on every row."""
-    bridges = profile_bridges(t, config)
-    vehicles = t.entities.select(*ENTITY_COLUMNS)
+    vehicles = partner_vehicles(t.entities, t.client_details, config)
+    bridges = profile_bridges(vehicles, t, config)
+    named = with_canonical_maker(
+        vehicles.select(*ENTITY_COLUMNS), "makerDescription", "makerDescription", config.noise_words, config.maker_rules
+    )
     wide = (
-        vehicles.join(bridges["client"], "entityId", "inner")
+        scrub_nulls(named, config.placeholders)
+        .join(bridges["client"], "entityId", "inner")
         .join(bridges["carrier"], "entityId", "left")
         .join(bridges["calibration"], "entityId", "left")
         .join(bridges["device"], "entityId", "left")
         .join(bridges["settings"], "entityId", "left")
-        .withColumn("overallThreshold", F.coalesce(F.col("overallThreshold"), F.lit(float(config.default_threshold))))
     )
-
-    # Values derived from raw text, before placeholder cleaning.
-    derived = with_canonical_maker(
-        wide, "makerDescription", "makerDescription", config.noise_words, config.maker_rules
-    ).withColumn("calibration_file_encoded", suffix_flag(F.col("calibration_filename")))
-    cleaned = scrub_nulls(derived, config.placeholders)
-
-    shaped = cleaned.select(*[_profile_column(cleaned, c, config) for c in PROFILE_COLUMNS])
+    filled = wide.na.fill({"overallThreshold": float(config.default_threshold), "calibration_file_encoded": 0})
+    shaped = filled.select(*[_profile_column(filled, c, config) for c in PROFILE_COLUMNS])
     if run_ts is not None:
         stamp = instant_literal(run_ts)
         shaped = shaped.withColumns({"created_at": stamp, "updated_at": stamp})
@@ -385,8 +354,6 @@ def _profile_column(df: DataFrame, name: str, config: ProfileConfig):
         return _instant(df, name.replace("_entity", ""), config).alias(name)
     if name in ("activatedAt", "deactivatedAt", "invoiceDate"):
         return _instant(df, name, config).alias(name)
-    if name in ("createdAt_client", "updatedAt_client"):
-        return _instant(df, "__client_" + name[:7].lower(), config).alias(name)
     if name == "status":
         return map_codes(F.col("status"), config.status_labels).alias(name)
     if name == "is_bowser_vehicle":

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import logging
 import uuid
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.functions.times import epoch_to_timestamp, instant_literal
+from profilekit.functions.times import epoch_to_timestamp, instant_literal, parse_utc
 from profilekit.plans import jobs
 from profilekit.plans import profile as P
 from profilekit.plans.publish import (
@@ -28,8 +30,8 @@ from profilekit.plans.publish import (
     stage,
 )
 from profilekit.plans.quality import input_checks, row_counts, settings_problems, split_on_reason
-from profilekit.session import run_folder, work_dir
-from profilekit.sources.tables import load_sources, read_table
+from profilekit.session import run_folder, source_folder, work_dir
+from profilekit.sources.tables import SourceTables, load_sources, read_table
 
 log = logging.getLogger(__name__)
 
@@ -58,29 +60,27 @@ def stage_entities_snapshot(spark: SparkSession, source_dir: str, staging: str |
     return stage(snapshot_entities(read_table(spark, source_dir, "entities")), f"{folder}/entities")
 
 
-def refresh_profile(
-    spark: SparkSession,
-    source_dir: str,
-    target_root: str | None = None,
+def refresh_tables(
+    sources: SourceTables,
+    publish: Callable[[DataFrame], int],
+    log_path: str,
     run_ts: datetime | None = None,
     config: P.ProfileConfig = P.ProfileConfig(),
-    second_source_dir: str | None = None,
     check_inputs: bool = False,
 ) -> DataFrame:
-    """Extract all sources, build the profile, replace the profile target, append a checkpoint.
+    """Build the profile from loaded tables, ``publish`` it and append a checkpoint to the log.
 
-    Returns the checkpoint row appended by this run (none when no valid high-water mark exists).
-    The profile is staged completely before the target is touched and an empty profile is refused,
-    so a failing run leaves the previous target and the checkpoint log unchanged. With
+    The tables may come from any reader (files, ``read_jdbc_table``), and ``publish`` may be any
+    writer that takes the profile and returns its number of rows, such as ``full_refresh_jdbc`` with
+    its other arguments bound. It should leave the previous target alone if the profile fails or is empty.
+    Returns the checkpoint row appended by this run (none when no valid high-water mark exists). With
     ``check_inputs`` the input checks run on the same snapshot first: every count is logged and a
     failing blocking check stops the run with a message naming it, before the profile is built.
     """
     run_ts = run_ts or run_timestamp()
-    root = (target_root or f"{work_dir(spark)}/warehouse").rstrip("/")
+    spark = sources.entities.sparkSession
     staging = run_folder(spark, "staging")
-
     try:
-        sources = load_sources(spark, source_dir, second_source_dir)
         snapshot = stage(snapshot_entities(sources.entities), f"{staging}/entities")
         tables = sources.with_table("entities", snapshot)
 
@@ -97,42 +97,68 @@ def refresh_profile(
             if blocking:
                 raise InputCheckError("blocking input checks failed: " + ", ".join(blocking))
 
-        profile = P.build_profile(tables, config, run_ts)
-        published = full_refresh(profile, f"{root}/{P.PROFILE_TABLE}", staging)
-        log.info("Wrote %d profile rows", published)
-
+        log.info("Wrote %d profile rows", publish(P.build_profile(tables, config, run_ts)))
         rows = checkpoint_rows(high_water_mark(snapshot), P.PIPELINE_NAME, "entities", run_ts)
-        appended = append_checkpoint(rows, f"{root}/{P.CHECKPOINT_TABLE}", P.PIPELINE_NAME, "entities", run_ts)
-        return appended
+        return append_checkpoint(rows, log_path, P.PIPELINE_NAME, "entities", run_ts)
     finally:
         remove_own_folder(spark, staging)
 
 
+def refresh_profile(
+    spark: SparkSession,
+    source_dir: str,
+    target_root: str | None = None,
+    run_ts: datetime | None = None,
+    config: P.ProfileConfig = P.ProfileConfig(),
+    second_source_dir: str | None = None,
+    check_inputs: bool = False,
+) -> DataFrame:
+    """Extract all sources, build the profile, replace the profile folder, append a checkpoint.
+
+    ``refresh_tables`` for folders. The profile is written completely before the target is touched
+    and an empty profile is refused, so a failing run leaves the previous target and the checkpoint
+    log unchanged.
+    """
+    root = (target_root or f"{work_dir(spark)}/warehouse").rstrip("/")
+    sources = load_sources(spark, source_dir, second_source_dir)
+    publish = partial(full_refresh, target=f"{root}/{P.PROFILE_TABLE}")
+    return refresh_tables(sources, publish, f"{root}/{P.CHECKPOINT_TABLE}", run_ts, config, check_inputs)
+
+
 def publish_thresholds_full_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Publish the partner's vehicle thresholds as a full refresh and return the target's contents."""
     target = target or f"{work_dir(spark)}/published/partner_vehicle_thresholds"
-    staging = run_folder(spark, "staging")
-    full_refresh(jobs.partner_vehicle_thresholds(spark, source_dir), target, staging)
+    full_refresh(jobs.partner_vehicle_thresholds(spark, source_dir), target)
     return spark.read.parquet(target)
 
 
+def parse_mark(spark: SparkSession, text: str) -> datetime:
+    """The instant that a mark written as text names; without a zone it is in UTC."""
+    micros = spark.range(1).select(F.unix_micros(parse_utc(F.lit(text)))).first()[0]
+    if micros is None:
+        raise ValueError(f"not a time: {text!r}")
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def incremental_sync_checkpoint(
     spark: SparkSession,
     source_dir: str,
     sync_root: str | None = None,
-    mark: datetime | None = None,
+    mark: datetime | str | None = None,
     run_ts: datetime | None = None,
 ) -> DataFrame:
     """Extract the vehicles changed since the last mark, then append the new checkpoint row.
 
-    The previous mark is ``mark`` when given, else the last one recorded in the checkpoint log
-    under ``sync_root``, else 2025-01-01 UTC. The changed vehicles are written before the checkpoint
+    The previous mark is ``mark`` when given (a datetime, or text with or without a zone), else the last one recorded in the checkpoint log
+    under ``sync_root`` (by default a folder of this source's own), else 2025-01-01 UTC. The changed vehicles are written before the checkpoint
     is appended, so a stop in between repeats the extract on the next run and never skips rows.
     Returns the appended row, or no row when nothing changed.
     """
     run_ts = run_ts or run_timestamp()
-    root = (sync_root or run_folder(spark, "sync")).rstrip("/")
+    root = (sync_root or source_folder(spark, "sync", source_dir)).rstrip("/")
     log_path = f"{root}/{P.CHECKPOINT_TABLE}"
+    if isinstance(mark, str):
+        mark = parse_mark(spark, mark)
     since = mark or previous_mark(spark, log_path, P.PIPELINE_NAME, "entities", jobs.DEFAULT_MARK)
 
     changed = stage(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -44,3 +45,8 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work folder for one run of one job."""
     return f"{work_dir(spark)}/{purpose}/run-{uuid.uuid4().hex}"
+
+
+def source_folder(spark: SparkSession, purpose: str, source_dir: str) -> str:
+    """The folder under the work folder where a job that resumes keeps its state for one source."""
+    return f"{work_dir(spark)}/{purpose}/source-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"

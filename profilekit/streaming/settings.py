@@ -28,10 +28,14 @@ from profilekit.functions.documents import with_document_number
 from profilekit.operators.joins import key_match
 from profilekit.operators.versions import latest_per_key, newest
 from profilekit.plans.profile import SETTINGS_ORDER
-from profilekit.session import run_folder
+from profilekit.session import source_folder
 from profilekit.sources.schemas import schema_of
 from profilekit.sources.tables import read_table, table_path
 
+# The state holds a whole document for each device, so it is kept on disk and not on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS_COLUMNS = ("uniqueid", "updated_at", "created_at", "algo_params")
 
 
@@ -76,13 +80,18 @@ def run_settings_stream(
     since the last snapshot, a new snapshot of the current state is written.
     """
     updates = winning_settings(settings_stream(spark, source, max_files_per_trigger))
-    query = (
+    writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(_batch_writer(root))
         .trigger(availableNow=True)
-        .start()
     )
+    previous = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()  # takes a copy of the session's settings
+    finally:
+        spark.conf.unset(STATE_STORE) if previous is None else spark.conf.set(STATE_STORE, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -173,8 +182,11 @@ def current_vehicle_thresholds(
 
 
 def streaming_latest_settings(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the settings history and return each device's maintained current settings row."""
-    root = root or run_folder(spark, "streams")
+    """Stream the settings history and return each device's maintained current settings row.
+
+    The next call for the same source takes only files that arrived since.
+    """
+    root = root or source_folder(spark, "streams", source_dir)
     run_settings_stream(spark, table_path(source_dir, "vehicle_algo_details"), root)
     return current_settings(spark, root)
 
@@ -182,7 +194,7 @@ def streaming_latest_settings(spark: SparkSession, source_dir: str, root: str |
 def streaming_vehicle_thresholds(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream the settings history against the static vehicle table; return every vehicle's
     maintained threshold."""
-    root = root or run_folder(spark, "streams")
+    root = root or source_folder(spark, "streams", source_dir)
     vehicles = read_table(spark, source_dir, "entities").select("entityId", "deviceUniqueId_fk")
     run_settings_stream(spark, table_path(source_dir, "vehicle_algo_details"), root)
     return current_vehicle_thresholds(spark, root, vehicles)

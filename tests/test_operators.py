@@ -121,24 +121,6 @@ def test_latest_per_key_orders_local_times_newest_first(spark):
     assert str(got["t"]) == "2024-06-01 00:00:00"
 
 
-def test_null_safe_join_on_a_pair_grouping_matches_plain_null_safe_join(spark, data_dir):
-    from profilekit.operators.joins import key_pair_names, null_safe_join
-
-    data = f"{data_dir}/odd"
-    history = read_table(spark, data, "vehicle_algo_details")
-    vehicles = read_table(spark, data, "entities").select("entityId", "deviceUniqueId_fk")
-    paired = latest_per_key(history, ["uniqueid"], P.SETTINGS_ORDER, key_pair="uniqueid")
-    assert set(key_pair_names("uniqueid")) <= set(paired.columns)
-    plain = latest_per_key(history, ["uniqueid"], P.SETTINGS_ORDER)
-    fast = null_safe_join(vehicles, paired, "deviceUniqueId_fk", "uniqueid", "left").select(
-        "entityId", "deviceUniqueId_fk", "algo_params"
-    )
-    slow = vehicles.join(plain, vehicles["deviceUniqueId_fk"].eqNullSafe(plain["uniqueid"]), "left").select(
-        "entityId", "deviceUniqueId_fk", "algo_params"
-    )
-    assert_same_rows(spark_result(fast), spark_result(slow))
-
-
 def test_quarantine_and_valid_rows_partition_the_history(spark, data_dir):
     from profilekit.plans.quality import settings_problems, split_on_reason
     from profilekit.plans.refresh import valid_settings

@@ -106,9 +106,9 @@ def test_publish_refuses_empty_and_keeps_target(spark, scratch):
     from profilekit.plans.publish import full_refresh
 
     target = f"{scratch}/t"
-    full_refresh(spark.range(3), target, f"{scratch}/staging")
+    full_refresh(spark.range(3), target)
     with pytest.raises(EmptyResultError):
-        full_refresh(spark.range(0), target, f"{scratch}/staging")
+        full_refresh(spark.range(0), target)
     assert spark.read.parquet(target).count() == 3
 
 
