@@ -98,15 +98,18 @@ def with_document_number(
     choose rows first). With ``problem`` the reason a document is invalid, or null, is added too.
     """
     parts, keys, text = _with_parts(df, doc, key, output)
-    reason = problem_of(F.col(doc), keys, text)
     value = number_from_text(text)
+    if strict or problem:
+        # A projection of its own, so that the document is checked once for both uses.
+        parts = parts.withColumn(f"__{output}_problem", problem_of(F.col(doc), keys, text))
+    reason = F.col(f"__{output}_problem")
     if strict:
         failure = F.raise_error(F.concat(F.lit(f"invalid {what}: "), reason)).cast("double")
         value = F.when(reason.isNotNull(), failure).otherwise(value)
     columns = {output: value}
     if problem:
         columns[problem] = reason
-    return parts.withColumns(columns).drop(f"__{output}_keys", f"__{output}_text")
+    return parts.withColumns(columns).drop(f"__{output}_keys", f"__{output}_text", f"__{output}_problem")
 
 
 def with_document_problem(df: DataFrame, doc: str, output: str, key: str = THRESHOLD_KEY) -> DataFrame:

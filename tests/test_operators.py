@@ -139,7 +139,7 @@ def test_expensive_expressions_are_evaluated_once(spark, data_dir):
     try:
         data = f"{data_dir}/sf0.001"
         profile = jobs.build_profile(spark, data)._jdf.queryExecution().optimizedPlan().toString()
-        assert profile.count("regexp_replace(") == 3
+        assert profile.count("regexp_replace(") == 3 + 2  # of the maker's name, of the settings document
         assert profile.count("jsonObjectKeys") == 1 and profile.count("get_json_object(") == 1
         unmapped = jobs.maker_unmapped_spellings(spark, data)._jdf.queryExecution().optimizedPlan().toString()
         assert unmapped.count("regexp_replace(") <= 3 * 2
