@@ -91,7 +91,10 @@ def run_settings_stream(
     try:
         query = writer.start()  # takes a copy of the session's settings
     finally:
-        spark.conf.unset(STATE_STORE) if previous is None else spark.conf.set(STATE_STORE, previous)
+        if previous is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
