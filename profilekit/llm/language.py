@@ -22,8 +22,9 @@ from profilekit.llm.words import PLAIN
 SLOTS = 4096
 #: Neighbouring letter triples are not independent; each counts for so much.
 WEIGHT = 0.2
-HIDDEN = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>")
-DECLARED = r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)"
+#: Scripts, styles, comments and tags. What is never closed goes on to the end, so no text is searched twice.
+HIDDEN = re.compile(rb"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>")
+DECLARED = r"(?is)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)"
 
 
 def _triples(text: bytes) -> np.ndarray:

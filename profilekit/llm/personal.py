@@ -67,9 +67,12 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, ...]]:
     """Other strings with digits: kind, start, end, three votes (1 yes, 0 none, -1 no), and their make-up."""
+    taken = bytearray(len(text))
+    for _, start, end in known:
+        taken[start:end] = b"\1" * (end - start)
     for m in OTHER.finditer(text):
         start, end = m.span()
-        if any(s < end and start < e for _, s, e in known):
+        if 1 in taken[start:end]:
             continue
         digits = sum(c.isdigit() for c in m[0])
         before = text[max(0, start - 24) : start]

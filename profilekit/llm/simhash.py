@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit.llm.components import checkpointed, connected_components
@@ -181,7 +181,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their component; rows without an id stay."""
-    found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    gone = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each component, the one whose id names it; rows without an id stay.
+
+    Of rows that share this id, the one whose text sorts first stays.
+    """
+    found = near_duplicates(docs, shingle, max_bits, id_col, text_col).where(F.col(id_col).isNotNull())
+    ids = found.groupBy(F.col(id_col).alias("own")).agg(F.max(F.col(id_col) != F.col("component_id")).alias("other"), F.count("*").alias("n"))
+    single = docs.join(ids.where("other or n > 1"), docs[id_col] == ids["own"], "left_anti")
+    repeated = docs.join(ids.where("not other and n > 1"), docs[id_col] == ids["own"], "left_semi")
+    place = max(docs.columns, key=len) + "_place"  # longer than any column's name
+    repeated = repeated.withColumn(place, F.row_number().over(Window.partitionBy(id_col).orderBy(text_col)))
+    return single.union(repeated.where(F.col(place) == 1).drop(place))

@@ -86,14 +86,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, n_ter
     At most ``sample`` labelled documents are used, those with the least hash of their id. A toxic
     document is also an example of insult or contempt if it has such words. The terms, at most
     ``n_terms``, are those whose share among toxic documents differs most from that among the others,
-    measured in standard errors. Documents
+    measured in standard errors. Of documents that share an id, the one whose text sorts first counts. Documents
     without a text or a label are left out; with no example left, the chain finds nothing toxic.
     """
     known = labels.where("toxic is not null").select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
     own = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     chosen = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
     terms = F.array_distinct(F.split(F.trim(F.regexp_replace(F.lower("text"), "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", " ")), " "))
-    own = own.join(chosen, "id").select("id", "toxic", terms.alias("terms"))
+    own = own.join(chosen, "id").groupBy("id", "toxic").agg(F.min("text").alias("text")).select("id", "toxic", terms.alias("terms"))
     beginnings = F.transform("terms", lambda x: F.concat(F.substring(x, 1, BEGINNING), F.lit("*")))
     examples = own.withColumn("terms", F.array_union("terms", beginnings)).persist()
     size = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -136,7 +136,12 @@ def score_toxicity(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_c
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` less likely than ``threshold`` to be toxic. Rows that share an id go together."""
-    scores = score_toxicity(docs, train_toxicity(docs, labels, id_col=id_col, text_col=text_col), id_col, text_col)
-    gone = scores.where(F.col("toxic") >= threshold).select(F.col(id_col).alias("gone_id"))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["gone_id"]), "left_anti")
+    """The rows of ``docs`` less likely than ``threshold`` to be toxic, each judged by its own text."""
+    chain = train_toxicity(docs, labels, id_col=id_col, text_col=text_col)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            p = chain.predict(chain.held(text_bytes(batch.column(text_col))))
+            yield batch.filter(pa.array(p[:, -1] < threshold))
+
+    return docs.mapInArrow(run, docs.schema)

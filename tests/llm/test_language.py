@@ -25,5 +25,10 @@ def test_pages_by_all_evidence(spark):
     got = {r.page_id: r.language for r in identify_languages(pages, docs).collect()}
     assert got.pop(902) in WORDS
     assert got == truth
+    unclosed = [(1, "<" * 1_000_000 + text("de", 30)), (2, text("fr", 30) + "<script>" * 100_000), (3, "<html " * 100_000), (4, "<!-- the <b> and -->" + text("de", 30))]
+    pages = spark.createDataFrame(unclosed, "page_id long, html string").selectExpr("*", "null as url")
+    got = {r.page_id: r.language for r in identify_languages(pages, docs).collect()}
+    assert (got[1], got[2], got[4]) == ("de", "fr", "de")
+    pages = spark.createDataFrame([*rows, (902, None, None, None)], "page_id long, url string, html string, text string")
     assert identify_languages(pages.limit(0), docs).count() == 0
     assert {r.language for r in identify_languages(pages, docs.limit(0)).collect()} == {None}

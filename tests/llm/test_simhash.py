@@ -80,7 +80,9 @@ def test_null_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (4, "a b c d e"), (3, "A b c d e"), (None, "q"), (3, "q r")], "doc_id long, text string")
     got = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert got == {(None, 3), (4, 3), (3, 3), (None, None)}
-    assert simhash.keep_one_of_each(docs).count() == 4
+    kept = simhash.keep_one_of_each(docs.withColumns({"own": F.lit(1), "n": F.lit(2)}))
+    assert sorted(tuple(r) for r in kept.where("doc_id is not null").collect()) == [(3, "A b c d e", 1, 2)]
+    assert {r.text for r in kept.where("doc_id is null").collect()} == {"a b c d e", "q"}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 

@@ -31,6 +31,17 @@ def test_held_out_documents(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, t in truth.items() if not t}
 
 
+def test_rows_are_judged_one_by_one(spark):
+    """Invented rows that share an id, or have none, go by their own texts."""
+    rows = [(i, " ".join(["w", *INSULTS[:3]] if i % 4 == 0 else ["w", "x"]), i % 4 == 0) for i in range(400)]
+    rows += [(None, "w x", False), (None, "w " + " ".join(INSULTS), True), (1, "w " + " ".join(INSULTS), True), (1, "w x " * 200_000, False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    labels = docs.where("doc_id > 9").select("doc_id", docs.toxic.cast("int").alias("toxic"))
+    kept = without_toxic(docs, labels)
+    assert kept.schema == docs.schema
+    assert kept.count() == docs.where("not toxic").count() == kept.where("not toxic").count()
+
+
 def test_nulls_no_rows_and_no_labels(spark):
     docs = spark.createDataFrame([(1, None), (None, "idiot"), (2, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (2, 0)], "doc_id long, toxic int")
