@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit.llm.components import checkpointed, connected_components
+from profilekit.llm.storage import stored
 from profilekit.llm.words import LOWER, text_bytes
 
 SEED = 42
@@ -187,8 +188,11 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_co
     """
     found = near_duplicates(docs, shingle, max_bits, id_col, text_col).where(F.col(id_col).isNotNull())
     ids = found.groupBy(F.col(id_col).alias("own")).agg(F.max(F.col(id_col) != F.col("component_id")).alias("other"), F.count("*").alias("n"))
-    single = docs.join(ids.where("other or n > 1"), docs[id_col] == ids["own"], "left_anti")
-    repeated = docs.join(ids.where("not other and n > 1"), docs[id_col] == ids["own"], "left_semi")
+    # Written tables have a known size: while they are small, Spark need not shuffle the texts to join them.
+    ids = stored(ids.where("other or n > 1"), "duplicate-ids")
+    shared = stored(ids.where("not other"), "shared-ids")
+    single = docs.join(ids, docs[id_col] == ids["own"], "left_anti")
+    repeated = docs.join(shared, docs[id_col] == shared["own"], "left_semi")
     place = max(docs.columns, key=len) + "_place"  # longer than any column's name
     repeated = repeated.withColumn(place, F.row_number().over(Window.partitionBy(id_col).orderBy(text_col)))
     return single.union(repeated.where(F.col(place) == 1).drop(place))
