@@ -181,12 +181,14 @@ def incremental_sync_checkpoint(
 def settings_json_quarantine(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
     """Set aside every settings row whose document cannot yield a threshold, with the reason.
 
-    Failing rows are written to the quarantine folder and returned from there; valid rows are
-    available unchanged from ``valid_settings``.
+    Failing rows are written to ``vehicle_algo_details`` in the quarantine folder and returned from
+    there; valid rows are passed on unchanged, to ``valid/vehicle_algo_details.parquet``, a source
+    table that other jobs can read.
     """
     folder = quarantine or run_folder(spark, "quarantine")
-    checked = settings_problems(read_table(spark, source_dir, "vehicle_algo_details"))
-    return stage(split_on_reason(checked, failing=True), f"{folder}/vehicle_algo_details")
+    history = read_table(spark, source_dir, "vehicle_algo_details")
+    stage(valid_settings(history), f"{folder}/valid/vehicle_algo_details.parquet")
+    return stage(split_on_reason(settings_problems(history), failing=True), f"{folder}/vehicle_algo_details")
 
 
 def valid_settings(history: DataFrame) -> DataFrame:

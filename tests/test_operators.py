@@ -121,15 +121,18 @@ def test_latest_per_key_orders_local_times_newest_first(spark):
     assert str(got["t"]) == "2024-06-01 00:00:00"
 
 
-def test_quarantine_and_valid_rows_partition_the_history(spark, data_dir):
+def test_quarantine_and_valid_rows_partition_the_history(spark, data_dir, scratch):
     from profilekit.plans.quality import settings_problems, split_on_reason
-    from profilekit.plans.refresh import valid_settings
+    from profilekit.plans.refresh import settings_json_quarantine, valid_settings
 
     history = read_table(spark, f"{data_dir}/odd", "vehicle_algo_details")
     failing = split_on_reason(settings_problems(history), failing=True)
     valid = valid_settings(history)
     assert failing.count() + valid.count() == history.count()
     assert valid.columns == history.select("uniqueid", "updated_at", "created_at", "algo_params").columns
+    assert settings_json_quarantine(spark, f"{data_dir}/odd", f"{scratch}/q").exceptAll(failing).isEmpty()
+    passed_on = read_table(spark, f"{scratch}/q/valid", "vehicle_algo_details").select(*valid.columns)
+    assert passed_on.count() == valid.count() and passed_on.exceptAll(valid).isEmpty()
     plan = failing._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("jsonObjectKeys") == 1
 
