@@ -3,6 +3,7 @@
 An outlier's statistics lie far from the bulk of its group, by a distance that knows how they vary together.
 Centre and covariance come from the half of the group that is most alike (minimum covariance
 determinant), so junk cannot stretch them: estimate them, keep the rows nearest to the centre, repeat.
+A group that is too small for its own estimate takes that of its language, or of all documents.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.array([len(x) - len(set(x)) for x in lines]),
             total(_repeated(words.names(), words.first, 5), words.first),
         ]
-        yield pa.record_batch([batch.column("id"), batch.column("group"), *(pa.array(x.astype(np.int64)) for x in values)], ["id", "group", *COUNTS])
+        yield pa.record_batch([batch.column("id"), batch.column("groups"), *(pa.array(x.astype(np.int64)) for x in values)], ["id", "groups", *COUNTS])
 
 
 def _inverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +70,7 @@ def _inverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cov = np.array(batch.column("cov").to_pylist(), float).reshape(-1, d, d) + np.diag(np.square(SPREAD))
         inverse = pa.array(list(np.linalg.inv(cov).reshape(-1, d * d)), pa.list_(pa.float64()))
-        yield pa.record_batch([batch.column("group"), batch.column("centre"), inverse], ["group", "centre", "inverse"])
+        yield pa.record_batch([batch.column("level"), batch.column("group"), batch.column("centre"), inverse], ["level", "group", "centre", "inverse"])
 
 
 def _distance() -> Column:
@@ -78,6 +79,13 @@ def _distance() -> Column:
     return sum((F.col("inverse")[i * d + j] * gap[i] * gap[j] for i in range(d) for j in range(d)), F.lit(0.0))
 
 
+def _placed(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Adds each group's row of ``table``. The wider groups are few and large, so theirs are sent to the rows."""
+    key = ["level", "group"]
+    wide = rows.where("level > 0").join(F.broadcast(table.where("level > 0")), key)
+    return rows.where("level = 0").join(table.where("level = 0"), key).unionByName(wide)
+
+
 def judge_quality(
     docs: DataFrame, steps: int = 4, core: float = 0.5, least_group: int = 50,
     id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source"),
@@ -87,33 +95,41 @@ def judge_quality(
     A row fails the fixed limits with fewer than 10 words, or with more than a fifth of its words in
     repeated windows of five. Of the others, those go whose transformed statistics (words, word length,
     symbols a word, repeated lines and words) are further from their group's centre than one in a million
-    normal rows. Groups of fewer than ``least_group`` rows have no distance and are kept. A null text
-    has no words; null languages and sources are groups like others.
+    normal rows. A group with fewer than ``least_group`` of them is judged as part of the next wider one,
+    which has one column of ``group_cols`` less; the widest has all rows, whatever their number. A null
+    text has no words; null languages and sources are groups like others.
     """
-    group = F.to_json(F.struct(*group_cols)).alias("group")
-    own = docs.select(F.col(id_col).alias("id"), group, F.col(text_col).cast("string").alias("text"))
-    counts = own.mapInArrow(_count, f"id {docs.schema[id_col].dataType.simpleString()}, group string, " + ", ".join(f"{c} long" for c in COUNTS))
+    widths = range(len(group_cols), 0, -1)
+    groups = F.array(*(F.to_json(F.struct(*group_cols[:k])) for k in widths), F.lit("all")).alias("groups")
+    own = docs.select(F.col(id_col).alias("id"), groups, F.col(text_col).cast("string").alias("text"))
+    counts = own.mapInArrow(_count, f"id {docs.schema[id_col].dataType.simpleString()}, groups array<string>, " + ", ".join(f"{c} long" for c in COUNTS))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     words = F.greatest("n_words", F.lit(1))
     x = F.array(F.log1p("n_words") / 2, F.log(F.greatest("word_chars", F.lit(1)) / words) * 4, F.sqrt(F.col("n_symbols") / words), F.sqrt((5 * F.col("n_dup_lines") + F.col("n_repeat_words")) / words))
     rows = stored(counts.select("*", failed.alias("base_failed"), x.alias("x")), "quality-counts")
 
-    judged, d = rows.where("not base_failed").select("group", "x"), len(SPREAD)
+    judged, d = rows.where("not base_failed").select(F.posexplode("groups").alias("level", "group"), "x"), len(SPREAD)
     centre = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(d)))
     start = F.array(*(F.lit(1.0 if i == j else 0.0) for i in range(d) for j in range(d)))
-    kinds = "group string, centre array<double>, inverse array<double>"
-    bulk = judged.groupBy("group").agg(centre.alias("centre"), F.count("*").alias("n")).where(F.col("n") >= least_group)
-    shape = checkpointed(bulk.select("group", "centre", start.alias("cov")).mapInArrow(_inverse, kinds))
+    kinds = "level int, group string, centre array<double>, inverse array<double>"
+    bulk = judged.groupBy("level", "group").agg(centre.alias("centre"), F.count("*").alias("n"))
+    bulk = bulk.where((F.col("n") >= least_group) | (F.col("level") == len(group_cols)))
+    shape = checkpointed(bulk.select("level", "group", "centre", start.alias("cov")).mapInArrow(_inverse, kinds))
     for _ in range(steps):
-        far = judged.join(shape, "group").select("group", "x", _distance().alias("distance"))
-        near = far.groupBy("group").agg(F.percentile_approx("distance", core, 1000).alias("most"))
-        kept = far.join(near, "group").where("distance <= most")
+        near = _placed(judged, shape).groupBy("level", "group").agg(F.percentile_approx(_distance(), core, 1000).alias("most"))
+        kept = _placed(judged, checkpointed(shape.join(near, ["level", "group"]))).where(_distance() <= F.col("most"))
         mean = F.array(*(F.avg(F.col("x")[i]) for i in range(d)))
         cov = F.array(*(F.covar_pop(F.col("x")[i], F.col("x")[j]) for i in range(d) for j in range(d)))
-        shape = checkpointed(kept.groupBy("group").agg(mean.alias("centre"), cov.alias("cov")).mapInArrow(_inverse, kinds))
+        shape = checkpointed(kept.groupBy("level", "group").agg(mean.alias("centre"), cov.alias("cov")).mapInArrow(_inverse, kinds))
 
     # The core's covariance is too small for the whole; the median distance tells by how much.
-    scale = judged.join(shape, "group").groupBy("group").agg(F.greatest(F.percentile_approx(_distance(), 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale"))
-    out = rows.join(shape.join(scale, "group"), "group", "left").withColumn("distance", _distance() / F.col("scale"))
+    scale = _placed(judged, shape).groupBy("level", "group").agg(F.greatest(F.percentile_approx(_distance(), 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale"))
+    shape = checkpointed(shape.join(scale, ["level", "group"]))
+    out = rows
+    for level in range(len(group_cols) + 1):
+        own = shape.where(F.col("level") == level).select(F.col("group").alias(f"group{level}"), F.struct("centre", "inverse", "scale").alias(f"shape{level}"))
+        out = out.join(F.broadcast(own) if level else own, F.col("groups")[level] == F.col(f"group{level}"), "left")
+    out = out.withColumn("shape", F.coalesce(*(f"shape{level}" for level in range(len(group_cols) + 1)))).select("*", "shape.*")
+    out = out.withColumn("distance", _distance() / F.col("scale"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= LIMIT)
     return out.select(F.col("id").alias(id_col), *COUNTS, "base_failed", kept.alias("kept"), "distance")

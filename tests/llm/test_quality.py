@@ -32,3 +32,16 @@ def test_counts_and_outliers(spark):
     assert [got[i].base_failed for i, *_ in odd] == [True, True, True, True, False]
     assert got[2004].kept
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_small_groups_are_judged_by_wider_ones(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("aeinrstl", k=rng.randint(2, 9)))
+    prose = lambda: " ".join(word() for _ in range(rng.randint(20, 400)))
+    junk = lambda: " ".join(word() + "$$$#" for _ in range(80))
+    rows = [(i, prose(), "en", f"s{i % 30}") for i in range(120)] + [(200 + i, prose(), f"l{i}", None) for i in range(10)]
+    bad = [(1000 + i, junk(), "en", f"s{i}") for i in range(5)] + [(2000, junk(), "l1", None), (2001, junk(), None, "s1")]
+    docs = spark.createDataFrame(rows + bad, "doc_id long, text string, lang string, source string")
+    got = judge_quality(docs).collect()
+    assert len(got) == len(rows + bad) and all(r.distance is not None for r in got)
+    assert {r.doc_id for r in got if not r.kept} == {i for i, *_ in bad}
