@@ -20,6 +20,9 @@ from profilekit.llm.words import BASES, U64, WHITE_SPACE, Words, find_words, mix
 DIGIT = np.zeros(256, bool)
 DIGIT[48:58] = True
 FIELD = U64(1)
+#: Factors that make several hashes from one, and a number above all of theirs.
+HASHES = mix(np.arange(1, 8, dtype=U64)) | U64(1)
+NOTHING = U64((1 << 31) - 1)
 
 
 def _tokens(words: Words) -> np.ndarray:
@@ -37,8 +40,16 @@ def _line_starts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, line[first] - np.searchsorted(breaks, words.offsets[text]), first
 
 
-def _leaves(depth: int, least_words: int):
-    """Rows for lines: the leaf they reach, and a signature that copies of a document mostly share."""
+def _leaf(tokens: np.ndarray, first: np.ndarray, size: np.ndarray, depth: int) -> np.ndarray:
+    """The leaf that each line reaches."""
+    leaf = mix(size.astype(U64))
+    for k in range(depth):
+        leaf = mix(leaf * BASES[0] + np.where(k < size, tokens[np.minimum(first + k, len(tokens) - 1)], U64(0)))
+    return leaf
+
+
+def _leaves(depth: int):
+    """Rows for lines: the leaf they reach."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in pieces(batches, "text"):
@@ -47,43 +58,75 @@ def _leaves(depth: int, least_words: int):
                 continue
             tokens = _tokens(words)
             text, number, first = _line_starts(words)
-            size = np.diff(np.append(first, len(tokens)))
-            # The least hash of three words in a row; a few edits seldom change it.
-            padded = np.append(tokens, np.zeros(2, U64))
-            threes = mix(padded[:-2] * BASES[0] + padded[1:-1] * BASES[1] + padded[2:])
-            some = np.flatnonzero(np.diff(words.first))
-            signature = np.zeros(len(texts), U64)
-            signature[some] = np.minimum.reduceat(threes, words.first[some])
-            long = size >= least_words
-            text, number, first, size = text[long], number[long], first[long], size[long]
-            leaf = mix(size.astype(U64))
-            for k in range(depth):
-                leaf = mix(leaf * BASES[0] + np.where(k < size, tokens[np.minimum(first + k, len(tokens) - 1)], U64(0)))
+            leaf = _leaf(tokens, first, np.diff(np.append(first, len(tokens))), depth)
+            yield pa.record_batch([batch.column("id").take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(leaf.view(np.int64))], ["id", "line", "leaf"])
+
+    return run
+
+
+def _outside(tokens: np.ndarray, text: np.ndarray, first: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    """For every line, least hashes of three words in a row over its text without the lines of its leaf.
+
+    A few edits change few of them. A text that has nothing else gets the largest number.
+    """
+    ends = np.repeat(np.append(first[1:], len(tokens)), np.diff(np.append(first, len(tokens))))
+    at, padded = np.arange(len(tokens)), np.append(tokens, np.zeros(2, U64))
+    second, third = (np.where(at + k < ends, padded[k : len(tokens) + k], U64(0)) for k in (1, 2))
+    threes = mix(tokens * BASES[0] + second * BASES[1] + third)
+    begin = np.flatnonzero(np.diff(text, prepend=-1))
+    own = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(text))))
+    out = np.empty((len(first), len(HASHES)), np.int32)
+    for k, factor in enumerate(HASHES):
+        least = np.minimum.reduceat((threes * factor) >> U64(33), first)
+        most = np.minimum.reduceat(least, begin)
+        holds = np.flatnonzero(least == most[own])
+        holder = np.zeros(len(begin), U64)
+        holder[own[holds]] = leaf[holds]
+        next_ = np.minimum.reduceat(np.where(leaf == holder[own], NOTHING, least), begin)
+        out[:, k] = np.where(leaf == holder[own], next_[own], most[own])
+    return out
+
+
+def _fields(depth: int):
+    """The chosen lines with the names of their words and the least hashes of the text around them."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in pieces(batches, "text"):
+            words = find_words(texts, WHITE_SPACE)
+            if not len(words.starts):
+                continue
+            tokens = _tokens(words)
+            text, number, first = _line_starts(words)
+            ends = np.append(first, len(tokens))
+            leaf = _leaf(tokens, first, np.diff(ends), depth)
+            outside = _outside(tokens, text, first, leaf)
+            lists = batch.column("lines")
+            row = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            # Versions of one document share their chosen lines, so a text may lack some of them.
+            wanted = np.unique((row << 32) + lists.flatten().to_numpy(zero_copy_only=False))
+            found = np.flatnonzero(np.isin((text.astype(np.int64) << 32) + number, wanted))
+            own = [tokens[ends[i] : ends[i + 1]].view(np.int64) for i in found]
             yield pa.record_batch(
-                [batch.column("id").take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(leaf.view(np.int64)), pa.array(signature[text].view(np.int64))],
-                ["id", "line", "leaf", "signature"],
+                [batch.column("id").take(pa.array(text[found])), pa.array(number[found].astype(np.int32)), pa.array(leaf[found].view(np.int64)), pa.array(list(outside[found]), pa.list_(pa.int32())), pa.array(own, pa.list_(pa.int64()))],
+                ["id", "line", "leaf", "outside", "tokens"],
             )
 
     return run
 
 
-def _fields(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chosen lines with the names of their words."""
-    for batch, texts in pieces(batches, "text"):
-        words = find_words(texts, WHITE_SPACE)
-        tokens = _tokens(words)
-        text, number, first = _line_starts(words)
-        ends = np.append(first, len(tokens))
-        at = {key: k for k, key in enumerate(zip(text.tolist(), number.tolist(), strict=True))}
-        for k, lines in enumerate(batch.column("lines")):
-            found = [(at[k, x["line"]], x) for x in lines.as_py() if (k, x["line"]) in at]
-            if found:
-                ids = pa.array([k] * len(found))
-                own = [tokens[ends[i] : ends[i + 1]].view(np.int64) for i, _ in found]
-                yield pa.record_batch(
-                    [batch.column("id").take(ids), *(pa.array([x[c] for _, x in found], kind) for c, kind in (("line", pa.int32()), ("leaf", pa.int64()), ("signature", pa.int64()))), pa.array(own, pa.list_(pa.int64()))],
-                    ["id", "line", "leaf", "signature", "tokens"],
-                )
+def _recurring(lines: DataFrame, least_documents: int) -> DataFrame:
+    """The templates that ``least_documents`` differing documents have.
+
+    Documents are copies if most least hashes of their other text agree. Each counts as one part of
+    its group of copies, so that a group counts as one document whatever its size.
+    """
+    each = lines.select("template", "outside").distinct()
+    enough = each.groupBy("template").count().where(F.col("count") >= least_documents).select("template")
+    values = each.join(enough, "template").select("template", "outside", F.posexplode("outside").alias("k", "value"))
+    shared = values.groupBy("template", "k", "value").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = values.join(shared, ["template", "k", "value"], "left").groupBy("template", "outside").agg(F.sort_array(F.collect_list(F.coalesce("n", F.lit(1)))).alias("n"))
+    documents = sizes.groupBy("template").agg(F.sum(1 / F.col("n")[len(HASHES) // 2]).alias("documents"))
+    return documents.where(F.round("documents", 6) >= least_documents).select("template")
 
 
 def drop_template_lines(
@@ -92,34 +135,31 @@ def drop_template_lines(
 ) -> DataFrame:
     """``docs`` with the lines left out whose template recurs across documents.
 
-    A template recurs if ``least_documents`` differing documents have it, and if those are half of all
-    that have it: lines that recur only because whole documents were copied stay. ``constant`` is the
-    share of a template's words that must not be variable fields. Lines of fewer than ``least_words``
-    words stay; so do null texts. Rows that share an id are taken for versions of one document: a line's
-    number goes from all of them.
+    A template recurs if ``least_documents`` differing documents have it; copies of a document count
+    once, however many there are. ``constant`` is the share of a template's words that must not be
+    variable fields. Lines of fewer than ``least_words`` words stay; so do null texts. Rows that share an
+    id are taken for versions of one document: a line's number goes from all of them.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
-    def recurring(lines: DataFrame, key: str) -> DataFrame:
-        each = lines.groupBy(key, "signature").agg(F.count("*").alias("n"))
-        total = each.groupBy(key).agg(F.count("*").alias("documents"), F.sum("n").alias("lines"))
-        return total.where((F.col("documents") >= least_documents) & (2 * F.col("documents") >= F.col("lines"))).select(key)
-
-    lines = stored(own.mapInArrow(_leaves(depth, least_words), f"id {id_type}, line int, leaf long, signature long"), "lines")
-    # Several templates may share a leaf, so the share of copies is only judged for templates.
-    full = lines.groupBy("leaf", "signature").count().groupBy("leaf").count().where(F.col("count") >= least_documents)
-    chosen = lines.join(full.select("leaf"), "leaf").groupBy("id").agg(F.collect_list(F.struct("line", "leaf", "signature")).alias("lines"))
+    lines = stored(own.mapInArrow(_leaves(depth), f"id {id_type}, line int, leaf long"), "lines")
+    full = lines.groupBy("leaf").count().where(F.col("count") >= least_documents)
+    chosen = lines.join(full.select("leaf"), "leaf").groupBy("id").agg(F.collect_list("line").alias("lines"))
     chosen = chosen.withColumnRenamed("id", "own_id")
     with_text = own.join(chosen, own["id"].eqNullSafe(chosen["own_id"])).select("id", "text", "lines")
-    found = stored(with_text.mapInArrow(_fields, f"id {id_type}, line int, leaf long, signature long, tokens array<long>"), "line-fields")
+    found = with_text.mapInArrow(_fields(depth), f"id {id_type}, line int, leaf long, outside array<int>, tokens array<long>")
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "line-fields")
 
-    fields = found.select("id", "line", "leaf", "signature", F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
-    constants = fields.groupBy("leaf", "place", "token").count().where(F.col("count") >= least_documents).drop("count")
+    fields = found.select("row", "leaf", F.col("outside")[0].alias("document"), F.posexplode("tokens").alias("place", "token"))
+    constants = fields.groupBy("leaf", "place", "token", "document").count().groupBy("leaf", "place", "token").count()
+    constants = constants.where(F.col("count") >= least_documents).drop("count")
     template = F.sum(F.xxhash64("leaf", "place", "token").cast("decimal(38,0)")).cast("string").alias("template")
-    templates = fields.join(constants, ["leaf", "place", "token"]).groupBy("id", "line", "signature", "size").agg(template, F.count("*").alias("n"))
-    templates = templates.where(F.col("n") >= constant * F.col("size"))
-    gone = templates.join(recurring(templates, "template"), "template").groupBy(F.col("id").alias("gone_id")).agg(F.collect_set("line").alias("gone_lines"))
+    named = fields.join(constants, ["leaf", "place", "token"]).groupBy("row").agg(template, F.count("*").alias("n"))
+    size = F.size("tokens")
+    templates = found.join(named, "row").where((size >= least_words) & (F.col("n") >= constant * size))
+    templates = stored(templates.select("id", "line", "template", "outside"), "line-templates")
+    gone = templates.join(_recurring(templates, least_documents), "template").groupBy(F.col("id").alias("gone_id")).agg(F.collect_set("line").alias("gone_lines"))
 
     kept = F.filter(F.split(F.col(text_col), "\n", -1), lambda x, k: ~F.array_contains("gone_lines", k))
     out = docs.join(gone, docs[id_col].eqNullSafe(gone["gone_id"]), "left")

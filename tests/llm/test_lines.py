@@ -24,3 +24,20 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert out.columns == docs.columns
     assert {r.doc_id: r.text for r in out.collect()} == expected
     assert drop_template_lines(docs.limit(0)).count() == 0
+
+
+def kept_lines(spark, rows):
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    return {r.doc_id: r.text for r in drop_template_lines(docs).collect()}
+
+
+def test_copies_and_repeats_do_not_protect_a_line(spark):
+    rng = random.Random(7)
+    prose = lambda n=40: " ".join("".join(rng.choices("aeioulnrst", k=7)) for _ in range(n))
+    shared, often = "Subscribe to our letter for more news", "Read the terms of use before you go on"
+    copy = prose() + "\n" + prose()
+    texts = [prose() for _ in range(30)]
+    rows = [f"{shared}\n{x}" for x in texts] + [f"{shared}\n{copy}"] * 150
+    rows += [f"{often}\n{x}\n{often}\n{often}" for x in texts]
+    got = kept_lines(spark, rows)
+    assert got == dict(enumerate(texts + [copy] * 150 + texts))
