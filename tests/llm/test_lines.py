@@ -41,3 +41,12 @@ def test_copies_and_repeats_do_not_protect_a_line(spark):
     rows += [f"{often}\n{x}\n{often}\n{often}" for x in texts]
     got = kept_lines(spark, rows)
     assert got == dict(enumerate(texts + [copy] * 150 + texts))
+
+
+def test_a_line_that_is_most_of_each_text_goes(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choices("aeioulnrst", k=7)) for _ in range(n))
+    shared, texts = prose(90), [prose(10) for _ in range(12)]
+    edited = [prose(12) for _ in range(10)]
+    near = ["\n".join([*edited[:i % 10], edited[i % 10] + " " + prose(1), *edited[i % 10 + 1:]]) for i in range(60)]
+    assert kept_lines(spark, [f"{x}\n{shared}" for x in texts] + near) == dict(enumerate(texts + near))
