@@ -2,7 +2,8 @@
 
 The tree has a fixed depth: a line goes down by its number of words and by its leading words, where a
 word with a digit counts as a variable field. In a leaf that recurs across documents, the other words
-are fields too unless the leaf has them again and again at the same place. What is left is the line's template.
+are fields too unless the leaf has them again and again at the same place. What is left is the line's
+template. Short lines have no fields: they must recur word for word.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ HASHES = mix(np.arange(1, 8, dtype=U64)) | U64(1)
 NOTHING = U64((1 << 31) - 1)
 
 
-def _tokens(words: Words) -> np.ndarray:
-    """The words' names; words with a digit have the same name."""
+def _tokens(words: Words, first: np.ndarray, least_words: int) -> np.ndarray:
+    """The words' names; in lines of ``least_words`` words or more, words with a digit have the same name."""
     digits = np.concatenate([[0], np.cumsum(DIGIT[np.frombuffer(words.data, np.uint8)])])
-    return np.where(digits[words.ends] > digits[words.starts], FIELD, words.names())
+    size = np.diff(np.append(first, len(words.starts)))
+    field = np.repeat(size >= least_words, size) & (digits[words.ends] > digits[words.starts])
+    return np.where(field, FIELD, words.names())
 
 
 def _line_starts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,7 +51,7 @@ def _leaf(tokens: np.ndarray, first: np.ndarray, size: np.ndarray, depth: int) -
     return leaf
 
 
-def _leaves(depth: int):
+def _leaves(depth: int, least_words: int):
     """Rows for lines: the leaf they reach."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,8 +59,8 @@ def _leaves(depth: int):
             words = find_words(texts, WHITE_SPACE)
             if not len(words.starts):
                 continue
-            tokens = _tokens(words)
             text, number, first = _line_starts(words)
+            tokens = _tokens(words, first, least_words)
             leaf = _leaf(tokens, first, np.diff(np.append(first, len(tokens))), depth)
             yield pa.record_batch([batch.column("id").take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(leaf.view(np.int64))], ["id", "line", "leaf"])
 
@@ -87,7 +90,7 @@ def _outside(tokens: np.ndarray, text: np.ndarray, first: np.ndarray, leaf: np.n
     return out
 
 
-def _fields(depth: int):
+def _fields(depth: int, least_words: int):
     """The chosen lines with the names of their words and the least hashes of the text around them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +98,8 @@ def _fields(depth: int):
             words = find_words(texts, WHITE_SPACE)
             if not len(words.starts):
                 continue
-            tokens = _tokens(words)
             text, number, first = _line_starts(words)
+            tokens = _tokens(words, first, least_words)
             ends = np.append(first, len(tokens))
             leaf = _leaf(tokens, first, np.diff(ends), depth)
             outside = _outside(tokens, text, first, leaf)
@@ -137,18 +140,18 @@ def drop_template_lines(
 
     A template recurs if ``least_documents`` differing documents have it; copies of a document count
     once, however many there are. ``constant`` is the share of a template's words that must not be
-    variable fields. Lines of fewer than ``least_words`` words stay; so do null texts. Rows that share an
-    id are taken for versions of one document: a line's number goes from all of them.
+    variable fields; lines of fewer than ``least_words`` words must have none. Null texts stay. Rows that
+    share an id are taken for versions of one document: a line's number goes from all of them.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
-    lines = stored(own.mapInArrow(_leaves(depth), f"id {id_type}, line int, leaf long"), "lines")
+    lines = stored(own.mapInArrow(_leaves(depth, least_words), f"id {id_type}, line int, leaf long"), "lines")
     full = lines.groupBy("leaf").count().where(F.col("count") >= least_documents)
     chosen = lines.join(full.select("leaf"), "leaf").groupBy("id").agg(F.collect_list("line").alias("lines"))
     chosen = chosen.withColumnRenamed("id", "own_id")
     with_text = own.join(chosen, own["id"].eqNullSafe(chosen["own_id"])).select("id", "text", "lines")
-    found = with_text.mapInArrow(_fields(depth), f"id {id_type}, line int, leaf long, outside array<int>, tokens array<long>")
+    found = with_text.mapInArrow(_fields(depth, least_words), f"id {id_type}, line int, leaf long, outside array<int>, tokens array<long>")
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "line-fields")
 
     fields = found.select("row", "leaf", F.col("outside")[0].alias("document"), F.posexplode("tokens").alias("place", "token"))
@@ -157,7 +160,7 @@ def drop_template_lines(
     template = F.sum(F.xxhash64("leaf", "place", "token").cast("decimal(38,0)")).cast("string").alias("template")
     named = fields.join(constants, ["leaf", "place", "token"]).groupBy("row").agg(template, F.count("*").alias("n"))
     size = F.size("tokens")
-    templates = found.join(named, "row").where((size >= least_words) & (F.col("n") >= constant * size))
+    templates = found.join(named, "row").where(F.col("n") >= F.when(size < least_words, size).otherwise(constant * size))
     templates = stored(templates.select("id", "line", "template", "outside"), "line-templates")
     gone = templates.join(_recurring(templates, least_documents), "template").groupBy(F.col("id").alias("gone_id")).agg(F.collect_set("line").alias("gone_lines"))
 

@@ -14,8 +14,8 @@ def test_recurring_templates_go_and_copies_stay(spark):
     rows, expected = [], {}
     for i in range(40):
         lines = [prose() for _ in range(6)]
-        expected[i] = "\n".join([*lines[:3], "Thanks.", "", *lines[3:]])
-        rows.append((i, "\n".join([f"Posted here by {names[i]} on page {i} of this site", *lines[:3], "Thanks.", "", *lines[3:], f"All rights reserved since {1990 + i}"]), "x"))
+        expected[i] = "\n".join([*lines[:3], f"Page {i}", "", *lines[3:]])
+        rows.append((i, "\n".join([f"Posted here by {names[i]} on page {i} of this site", *lines[:3], "Thanks.", f"Page {i}", "", *lines[3:], "Terms 2024", f"All rights reserved since {1990 + i}"]), "x"))
     copy = "\n".join(prose() for _ in range(5))
     rows += [(100 + i, copy, "x") for i in range(30)] + [(200, None, None), (201, "", ""), (None, "one line of its own", None)]
     expected |= {100 + i: copy for i in range(30)} | {200: None, 201: "", None: "one line of its own"}
