@@ -114,7 +114,8 @@ def find_contamination(
 
     def confirmed(starts: DataFrame, terms: DataFrame) -> DataFrame:
         """Adds how many of the terms are near their places, and how many exactly there."""
-        due = starts.join(terms.select("item", "phrase", "offset", "term"), ["item", "phrase"])
+        terms = terms.select(F.col("item").alias("own_item"), F.col("phrase").alias("own_phrase"), "offset", "term")
+        due = starts.join(terms, (F.col("phrase") == F.col("own_phrase")) & F.col("item").eqNullSafe(F.col("own_item")))
         own_id = postings.withColumnRenamed("id", "own_id")
         near = due.join(own_id, (due["term"] == own_id["term"]) & due["id"].eqNullSafe(own_id["own_id"]))
         return near.select("item", "phrase", "size", "id", "start", off_by("start").alias("off")).where(F.col("off") <= slack)

@@ -57,3 +57,10 @@ def test_near_matches_null_ids_and_no_rows(spark):
     assert {(r.doc_id, r.exact) for r in matches.collect()} == {(None, True), (1, False)}
     assert contamination_report(docs.limit(0), tests).count() == 0
     assert {r.contaminated for r in contamination_report(docs, tests.limit(0)).collect()} == {False}
+
+
+def test_items_without_an_id(spark):
+    tests = spark.createDataFrame([(None, "a b c d e f g h i j k"), (None, "two words"), (None, "one")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x a b c d e f g h i j"), (2, "these two words"), (3, "one"), (4, "clean")], "doc_id long, text string")
+    assert {r.doc_id: (r.n_hit, r.contaminated) for r in contamination_report(docs, tests).collect()} == {1: (10, True), 2: (2, True), 3: (1, True), 4: (0, False)}
+    assert [r.doc_id for r in without_contamination(docs, tests).collect()] == [4]
