@@ -1,8 +1,8 @@
 """Personal data in texts: exact patterns, and further spans found by weak supervision.
 
-Emails, IP addresses, card and phone numbers follow fixed patterns. Other strings with digits may be
-credentials or account numbers. Three labelers vote on each: its own form, a list of telling words before it,
-and the characters around it. No one knows the truth, so expectation-maximisation estimates from all
+Emails, IP addresses, card and phone numbers follow fixed patterns. Other strings may be credentials or
+account numbers. Three labelers propose such strings and vote on all of them: by the string's own form, by
+telling words before it, and by the characters around it. No one knows the truth, so expectation-maximisation estimates from all
 votes how reliable each labeler is; a classifier then learns the resulting probabilities.
 """
 
@@ -28,8 +28,14 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 OTHER = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]{8,}")
+KEY = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Z]*+[0-9])[A-Z0-9]{16,}+(?![A-Za-z0-9_-])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 FORM = re.compile(r"[0-9a-f]{24,}|[0-9A-F]{24,}|[0-9]{9,19}")
 WORD = re.compile("|".join(TELLING), re.IGNORECASE)
+#: What may stand between a telling word and its value, with the sign that announces one.
+LINK = re.compile(r"(?:s|[ _-]?(?:no|nr|number|id|code))?(?![A-Za-z0-9])\.?[\"']?[ \t]{0,4}([:=]|is\b|)[ \t]{0,4}", re.IGNORECASE)
+VALUE = re.compile(r"\"([^\"\n]{4,128})\"|'([^'\n]{4,128})'|([^\s\"'<>]{4,128}+)(?![^\s\"'<>])")
+QUOTED = re.compile(r"[=:][ \t]{0,4}([\"'])([^\s\"']{6,128})\1")
 
 SPAN = "struct<kind:int,start:int,end:int>"
 TRAITS = ["form", "telling", "around", "length", "digits"]
@@ -65,22 +71,55 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
     return out + [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= sum(c.isdigit() for c in m[0]) <= 15]
 
 
+def _is_iban(text: str) -> bool:
+    plain = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers whose check digits are right; a word after one may look like its last group."""
+    for m in IBAN.finditer(text):
+        end = m.end()
+        while end - m.start() >= 12 and not _is_iban(text[m.start() : end]):
+            end = text.rfind(" ", m.start(), end)
+        if end - m.start() >= 12:
+            yield m.start(), end
+
+
+def _told(text: str) -> Iterator[tuple[int, int]]:
+    """Values after telling words. Only an announced password or secret may lack digits."""
+    at = 0
+    while word := WORD.search(text, at):
+        at = word.end()
+        if (link := LINK.match(text, at)) and (value := VALUE.match(text, link.end())):
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 3:
+                end = start + len(value[3].rstrip(".,;:!?)"))
+            free = word[0].lower() in ("password", "passwd", "secret") and (link[1] in (":", "=") or link[1] and value.lastindex < 3)
+            if end - start >= 4 and "://" not in text[start:end] and (free or any(c.isdigit() for c in text[start:end])):
+                at = end
+                yield start, end
+
+
 def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, ...]]:
-    """Other strings with digits: kind, start, end, three votes (1 yes, 0 none, -1 no), and their make-up."""
+    """Other strings that a labeler proposes: kind, start, end, three votes (1 yes, 0 none, -1 no), and their make-up."""
     taken = bytearray(len(text))
     for _, start, end in known:
         taken[start:end] = b"\1" * (end - start)
-    for m in OTHER.finditer(text):
-        start, end = m.span()
+    quoted = (m.span(2) for m in QUOTED.finditer(text) if any(c.isdigit() for c in m[2]))
+    proposed = [(1, _ibans(text)), (1, (m.span() for m in KEY.finditer(text))), (0, _told(text)), (0, quoted), (-1, (m.span() for m in OTHER.finditer(text)))]
+    for vote, (start, end) in ((vote, span) for vote, spans in proposed for span in spans):
         if 1 in taken[start:end]:
             continue
-        digits = sum(c.isdigit() for c in m[0])
+        taken[start:end] = b"\1" * (end - start)
+        own = text[start:end]
+        digits = sum(c.isdigit() for c in own)
         before = text[max(0, start - 24) : start]
-        form = 1 if FORM.fullmatch(m[0]) else -1 if digits < 3 else 0
+        form = 1 if vote > 0 or FORM.fullmatch(own) else vote if digits < 3 else 0
         around = before.rstrip(" ")[-1:]
         yield (
-            4 if digits < len(m[0]) else 5, start, end, form, int(bool(WORD.search(before))),
-            1 if around and around in "=:\"'" else -1 if around and around in "/?&" else 0, min((end - start) // 8, 7), 10 * digits // len(m[0]),
+            4 if digits < len(own) else 5, start, end, form, int(bool(WORD.search(before))),
+            1 if around and around in "=:\"'" else -1 if around and around in "/?&" else 0, min((end - start) // 8, 7), 10 * digits // len(own),
         )
 
 
