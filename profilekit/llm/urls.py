@@ -53,8 +53,8 @@ def _lexical(url: Column) -> dict[str, Column]:
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, sample: int = 20_000, trees: int = 10, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``id_col``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) for every row.
 
-    URLs that a rule fits are the labelled examples: the trees learn from at most ``sample`` of them,
-    those with the least hash, and judge the rest. ``suffix_blocked`` is the share of blocked URLs among
+    URLs that a rule fits are the labelled examples: the trees learn from at most ``sample`` different
+    ones, those with the least hash, and judge the rest. ``suffix_blocked`` is the share of blocked URLs among
     all labelled ones of the host's last part, drawn towards a half where there are few. If no rule blocks
     or none allows anything, the rest is allowed. Null URLs have an empty host and path.
     """
@@ -67,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     suffixes = rows.where("known is not null").groupBy("suffix").agg(((F.sum(blocked) + 5) / (F.count("*") + 10)).alias("suffix_blocked"))
     rows = rows.join(suffixes, "suffix", "left").na.fill(0.5, ["suffix_blocked"])
 
-    examples = rows.where("known is not null").select("url", "host", "path", "suffix_blocked", blocked.alias("label"))
+    examples = rows.where("known is not null").select("url", "host", "path", "suffix_blocked", blocked.alias("label")).distinct()
     examples = examples.orderBy(F.xxhash64("url"), "url").limit(sample)
     ready = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = ready.transform(examples.withColumns(_lexical(F.col("url")))).select("features", "label")

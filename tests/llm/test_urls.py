@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from profilekit.llm.urls import judge_urls
 
 
@@ -25,3 +27,13 @@ def test_rules_parts_and_learned_verdicts(spark):
         assert got[i][3] == expected[3] or expected[3] is None and got[i][3] in ("allow", "block")
     assert {r.verdict for r in judge_urls(pages.where("page_id > 502")).collect()} == {"allow"}
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_a_repeated_url_does_not_fill_the_sample(spark):
+    urls = [f"http://s{i}.net/a{i}" for i in range(40)] + [f"https://w{i}.org/fr/page{i}" for i in range(40)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    often = pages.orderBy(F.xxhash64("url")).first().url
+    new = [(900, "http://net"), (901, "https://w99.org/en/page99")]
+    more = spark.createDataFrame([(1000 + i, often) for i in range(200)] + new, "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages.union(more), sample=60).collect()}
+    assert (got[900], got[901]) == ("block", "allow")
