@@ -15,7 +15,9 @@ from profilekit.llm.lines import drop_template_lines
 from profilekit.llm.passages import remove_repeated_passages
 from profilekit.llm.personal import KINDS, find_personal_data
 from profilekit.llm.quality import judge_quality
+from profilekit.llm.resampling import resample
 from profilekit.llm.simhash import near_duplicates
+from profilekit.llm.token_files import write_token_files
 from profilekit.llm.toxicity import score_toxicity, train_toxicity
 from profilekit.llm.urls import judge_urls
 
@@ -97,3 +99,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every page, with letters learned from the documents."""
     return identify_languages(table(spark, folder, "pages"), table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place in the written token files, and a checksum of the ids read back from there.
+
+    ``tokenizers`` is the folder of the tokenizer's definition, by default the one that TOKENIZER_DIR names.
+    """
+    docs = table(spark, folder, "documents")
+    definition = (Path(tokenizers or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
+    found = write_token_files(docs, definition, end_id=1).read(docs)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark items, and the rank of the twentieth that is drawn by it."""
+    found = resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=5)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
