@@ -16,6 +16,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from profilekit.llm.storage import stored
 from profilekit.llm.words import U64, WHITE_SPACE, Words, find_words, mix, pieces
 from profilekit.session import run_folder
 
-#: Words whose ids a task remembers, at most; then it starts anew.
+#: Words whose ids a Python worker remembers from task to task, about; then it starts anew.
 REMEMBERED = 2_000_000
 
 
@@ -63,16 +64,15 @@ class WordIds:
         size = np.bincount(np.searchsorted(starts, at, "right") - 1, minlength=len(words))
         first = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
-        names, first, size = np.concatenate([self.names, names]), np.concatenate([self.first, first]), np.concatenate([self.size, size])
-        by = np.argsort(names)
-        self.names, self.first, self.size = names[by], first[by], size[by]
+        at = np.searchsorted(self.names, names)
+        self.names, self.first, self.size = (np.insert(own, at, new) for own, new in ((self.names, names), (self.first, first), (self.size, size)))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in order, and how many each text has."""
         if len(self.names) > REMEMBERED:
             self.clear()
         names, one, which = np.unique(words.names(), return_index=True, return_inverse=True)
-        new = ~np.isin(names, self.names, assume_unique=True)
+        new = np.append(self.names, U64(0))[np.searchsorted(self.names, names)] != names
         if new.any():
             self._learn(names[new], [words.data[words.starts[i] : words.ends[i]].decode("utf-8", "replace") for i in one[new]])
         at = np.searchsorted(self.names, names)[which]
@@ -82,8 +82,9 @@ class WordIds:
         return ids, np.diff(ends[words.first])
 
 
+@lru_cache(maxsize=1)
 def _encoder(definition: str):
-    """A function from texts to all their ids and how many each has."""
+    """A function from texts to all their ids and how many each has; a worker keeps it for its next tasks."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
