@@ -1,8 +1,8 @@
 """Settings documents: validation and reading one numeric key from a JSON object.
 
 Streaming JSON reads, all native: ``json_object_keys`` lists the top-level keys (null for text that is
-not a JSON object), which finds malformed documents and repeated keys; the document's length as an
-array's only element finds text after it;
+not a JSON object), which finds malformed documents and repeated keys; the lengths of arrays that the
+document is put into find text after it;
 ``get_json_object`` returns the key's value as text (numbers as written, strings unquoted, JSON
 null as SQL null), which is validated and converted. In wide projections both are computed once
 per row in their own projection (``with_document_number``/``with_document_problem``).
@@ -25,8 +25,8 @@ BAD_THRESHOLD = "bad_threshold"
 NUMERIC_TEXT = r"(?i)^\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?infinity)\s*$"
 
 
-# A JSON string: in double quotes, without raw control characters.
-JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\[^\x00-\x1f][^"\\\x00-\x1f]*+)*+"'
+# A JSON string: in double quotes, without raw control characters or unknown escapes.
+JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
 
 
 def _col(c: Column | str) -> Column:
@@ -48,10 +48,12 @@ def is_one_object(doc: Column | str, keys: Column | str) -> Column:
     """Whether the text is one JSON object, from its ``keys``; white space around it is allowed.
 
     Spark's JSON functions ignore what follows a value and accept single quotes and raw control
-    characters, so the strings are taken out and the rest must hold no quote.
+    characters, so the strings are taken out and the rest must hold no quote. A document that closes the
+    array itself cannot be the only element of one array and the first of two in another.
     """
     doc = _col(doc)
-    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    elements = lambda rest: F.json_array_length(F.concat(F.lit("["), doc, F.lit(rest)))
+    alone = (elements("]") == 1) & (elements(",0]") == 2)
     strict = ~F.regexp_replace(doc, JSON_STRING, "").rlike("[\"']")
     return F.coalesce(_col(keys).isNotNull() & alone & strict, F.lit(False))
 

@@ -6,6 +6,8 @@ scan (Parquet ``ReadSchema``/``PushedFilters``, or the JDBC ``SELECT`` and ``WHE
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,14 +26,44 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+#: When the files of a path were last changed, for paths that have all declared columns.
+_checked: dict[str, int] = {}
+
+
+def _changed_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds; 0 where the store does not say."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).getModificationTime() if fs.exists(hpath) else 0
+
+
+def _checker(spark: SparkSession, source_dir: str, table: str) -> Callable[[], None] | None:
+    """What opens a table's files and fails if they lack a declared column; None if they passed and did not change since."""
+    path = table_path(source_dir, table)
+    changed = _changed_at(spark, path)
+    if changed and _checked.get(path) == changed:
+        return None
+
+    def check() -> None:
+        require_columns(spark.read.parquet(path).columns, schema_of(table), table)
+        _checked[path] = changed
+
+    return check
+
+
+def _read_checked(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(schema_of(table)).parquet(table_path(source_dir, table))
+
+
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Full snapshot of one table from a folder of Parquet datasets, with its declared schema.
 
-    Fails if the files lack a declared column: Spark would read it as nulls.
+    Fails if the files lack a declared column: Spark would read it as nulls. Files that passed are not
+    opened again until they change.
     """
-    path, schema = table_path(source_dir, table), schema_of(table)
-    require_columns(spark.read.parquet(path).columns, schema, table)
-    return spark.read.schema(schema).parquet(path)
+    if check := _checker(spark, source_dir, table):
+        check()
+    return _read_checked(spark, source_dir, table)
 
 
 def require_columns(columns: list[str], schema: StructType, table: str) -> None:
@@ -161,6 +193,61 @@ def load_sources(spark: SparkSession, source_dir: str, second_source_dir: str |
     ``second_source_dir`` when given, else from ``source_dir`` as well.
     """
     second = second_source_dir or source_dir
-    return SourceTables(
-        **{name: read_table(spark, second if name in SECOND_DATABASE_TABLES else source_dir, name) for name in SOURCE_TABLES}
-    )
+
+    folders = {name: second if name in SECOND_DATABASE_TABLES else source_dir for name in SOURCE_TABLES}
+    checks = [check for name, folder in folders.items() if (check := _checker(spark, folder, name))]
+    if checks:
+        with ThreadPoolExecutor(len(checks)) as several:
+            list(several.map(lambda check: check(), checks))
+    return SourceTables(**{name: _read_checked(spark, folder, name) for name, folder in folders.items()})
+
+
+#: Each device's current settings row, chosen inside the database: newest update, then oldest creation,
+#: nulls last in both, then the smallest document.
+CURRENT_SETTINGS_QUERY = """
+SELECT uniqueid, algo_params, updated_at, created_at
+FROM (
+  SELECT uniqueid, algo_params, updated_at, created_at, ROW_NUMBER() OVER (
+    PARTITION BY uniqueid
+    ORDER BY CASE WHEN updated_at IS NULL THEN 1 ELSE 0 END, updated_at DESC,
+             CASE WHEN created_at IS NULL THEN 1 ELSE 0 END, created_at, algo_params
+  ) AS place
+  FROM vehicle_algo_details
+) AS ranked
+WHERE place = 1
+"""
+
+#: Integer columns by which large tables are read in slices.
+SLICE_COLUMNS = {
+    "entities": "entityId", "client_details": "id", "sim_details": "id", "device_details": "id", "fuel_calibration_detail": "id",
+}
+
+
+def load_database_sources(
+    spark: SparkSession,
+    url: str,
+    second_url: str,
+    properties: dict[str, str] | None = None,
+    second_properties: dict[str, str] | None = None,
+    slices: int = 16,
+    settings_query: str = CURRENT_SETTINGS_QUERY,
+) -> SourceTables:
+    """All nine tables from the two databases, for ``refresh_tables``.
+
+    Large tables are read in ``slices`` ranges of their key. The settings history is by far the longest table and a
+    profile needs one row of each device, so the second database evaluates ``settings_query`` and sends only those.
+    """
+    tables = {}
+    for name in SOURCE_TABLES:
+        second = name in SECOND_DATABASE_TABLES
+        source, options = (second_url, second_properties) if second else (url, properties)
+        if name == "vehicle_algo_details":
+            tables[name] = read_jdbc_query(spark, source, settings_query, options, schema_of(name))
+            continue
+        cut = {}
+        if column := SLICE_COLUMNS.get(name):
+            low, high = jdbc_bounds(spark, source, name, column, options)
+            if low is not None:
+                cut = {"partition_column": column, "lower_bound": low, "upper_bound": high + 1, "num_partitions": slices}
+        tables[name] = read_jdbc_table(spark, source, name, options, **cut)
+    return SourceTables(**tables)

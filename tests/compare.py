@@ -15,7 +15,7 @@ def duckdb_result(data: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of ``sql`` over the tables in ``data``, registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in SOURCE_TABLES:
+    for table in (*SOURCE_TABLES, "vehicle_profile_earlier", "vehicle_profile_later"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data}/{table}.parquet')")
     cursor = con.execute(sql)
     names = [d[0] for d in cursor.description]
@@ -32,7 +32,7 @@ def _norm(value):
     if isinstance(value, bool):
         return value
     if isinstance(value, float):
-        return "NaN" if math.isnan(value) else round(value, 6)
+        return "NaN" if math.isnan(value) else float(f"{round(value, 6):.12g}")
     if isinstance(value, datetime):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
