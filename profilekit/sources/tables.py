@@ -26,27 +26,30 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-#: When the files of a path were last changed, for paths that have all declared columns.
-_checked: dict[str, int] = {}
+#: The state of each path whose files have all declared columns.
+_checked: dict[str, tuple[int, int]] = {}
 
 
-def _changed_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds; 0 where the store does not say."""
+def _state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When a file or folder last changed, and a file's size; zeros where the store does not say."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).getModificationTime() if fs.exists(hpath) else 0
+    if not fs.exists(hpath):
+        return 0, 0
+    status = fs.getFileStatus(hpath)
+    return status.getModificationTime(), status.getLen()
 
 
 def _checker(spark: SparkSession, source_dir: str, table: str) -> Callable[[], None] | None:
     """What opens a table's files and fails if they lack a declared column; None if they passed and did not change since."""
     path = table_path(source_dir, table)
-    changed = _changed_at(spark, path)
-    if changed and _checked.get(path) == changed:
+    state = _state(spark, path)
+    if any(state) and _checked.get(path) == state:
         return None
 
     def check() -> None:
         require_columns(spark.read.parquet(path).columns, schema_of(table), table)
-        _checked[path] = changed
+        _checked[path] = state
 
     return check
 
