@@ -2,7 +2,8 @@
 
 The index holds, for a term and a document, the places of the term. A phrase of a test item is looked
 up from its rarest term: the places of that term, less its offset in the phrase, are where the phrase
-may start; the next rarest term's places thin them out, and the other terms confirm what is left.
+may start. Documents where the next rarest term's places agree with none of them are out; for the others all
+terms' lists are intersected.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit.llm.storage import stored
@@ -63,96 +64,164 @@ def _postings(wanted):
             new = np.ones(len(found), bool)
             new[1:] = (term[1:] != term[:-1]) | (text[1:] != text[:-1])
             begin = np.flatnonzero(new)
-            ids, n = batch.column("id"), np.diff(words.first).astype(np.int32)
-            yield pa.record_batch([ids, pa.nulls(len(texts), pa.int64()), pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32)), pa.array(n))], ["id", "term", "places"])
+            rows, n = batch.column("row"), np.diff(words.first).astype(np.int32)
+            yield pa.record_batch([rows, pa.nulls(len(texts), pa.int64()), pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32)), pa.array(n))], ["row", "term", "places"])
             ends = pa.array(np.append(begin, len(found)).astype(np.int32))
-            yield pa.record_batch([ids.take(pa.array(text[begin])), pa.array(term[begin].view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(place))], ["id", "term", "places"])
+            yield pa.record_batch([rows.take(pa.array(text[begin])), pa.array(term[begin].view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(place))], ["row", "term", "places"])
 
     return run
 
 
-def find_contamination(
-    docs: DataFrame, items: DataFrame, width: int = 10, slack: int = 2,
-    id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-) -> tuple[DataFrame, DataFrame]:
-    """Where phrases of test items occur in documents, and how many words each document has.
+def _intersect(slack: int):
+    """Rows for phrases in documents: where the first term's places, less its offset, agree with those of every other
+    term, and with its own at its further offsets.
 
-    Words are runs of letters and digits, in lower case (A-Z only). A phrase is ``width`` consecutive
-    words of an item, or a shorter item as a whole. The first result has a row for each match:
-    ``id_col``, ``item_col``, ``start`` (a word's number), ``size`` and ``exact``. A match that is not exact has
-    every term of the phrase within ``slack`` words of its place. The second has ``id_col`` and
-    ``n_words`` for each row of ``docs``.
-
-    A null text has no words and matches nothing. Rows that share an id are indexed as versions of one
-    document. Null ids are kept and count as one id.
+    ``exact`` has the starts that all terms agree on, ``near`` those that each term has within ``slack``, and ``runs`` the
+    words inside exact matches.
     """
-    spark = docs.sparkSession
-    id_type, item_type = docs.schema[id_col].dataType.simpleString(), items.schema[item_col].dataType.simpleString()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("lists")
+            flat, edges_of = lists.flatten(), lambda column: np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+            places, offsets = flat.field("places"), flat.field("offsets")
+            ends, values = edges_of(places), places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            # A term counts once for each of its offsets.
+            uses = edges_of(offsets)[edges_of(lists)]
+            begin, terms = uses[:-1], np.diff(uses)
+            list_of = np.repeat(np.arange(len(flat)), np.diff(edges_of(offsets)))
+            size, offset = np.diff(ends)[list_of], offsets.flatten().to_numpy(zero_copy_only=False)
+
+            def starts(k: int) -> np.ndarray:
+                """Starts by the k-th term, numbered so that each row has its own range; they ascend."""
+                rows = np.flatnonzero(terms > k)
+                at = begin[rows] + k
+                each = size[at]
+                own = np.repeat(ends[list_of[at]] - np.cumsum(each) + each, each) + np.arange(each.sum())
+                return np.repeat((rows + 1) << 33, each) + values[own] - np.repeat(offset[at], each)
+
+            kept = starts(0)
+            row = np.repeat(np.arange(len(terms)), size[begin])
+            exact = np.ones(len(kept), bool)
+            for k in range(1, int(terms.max(initial=1))):
+                there = np.append(starts(k), np.iinfo(np.int64).max)
+                near = there[np.searchsorted(there, kept - slack)] <= kept + slack
+                same = there[np.searchsorted(there, kept)] == kept
+                held = near | (terms[row] <= k)
+                exact = (exact & (same | (terms[row] <= k)))[held]
+                kept, row = kept[held], row[held]
+            start = (kept - ((row + 1) << 33)).astype(np.int32)
+
+            def listed(chosen: np.ndarray) -> pa.Array:
+                edges = np.searchsorted(row[chosen], np.arange(len(terms) + 1)).astype(np.int32)
+                return pa.ListArray.from_arrays(pa.array(edges), pa.array(start[chosen]))
+
+            # Words inside exact matches, as runs.
+            width = np.asarray(batch.column("size"))[row[exact]]
+            from_, at = start[exact], row[exact]
+            opens = np.ones(len(at), bool)
+            opens[1:] = (at[1:] != at[:-1]) | (from_[1:] > from_[:-1] + width[:-1])
+            first, last = np.flatnonzero(opens), np.flatnonzero(np.append(opens[1:], True)[: len(at)])
+            runs = pa.StructArray.from_arrays([pa.array(from_[first].astype(np.int64)), pa.array(from_[last] + width[last])], ["start", "end"])
+            runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(at[first], np.arange(len(terms) + 1)).astype(np.int32)), runs)
+            columns = [*(batch.column(c) for c in ("phrase", "size", "terms", "number")), listed(exact), listed(np.ones(len(kept), bool)), runs]
+            yield pa.record_batch(columns, ["phrase", "size", "terms", "number", "exact", "near", "runs"])
+
+    return run
+
+
+def _identity(id_col: str, text_col: str) -> Column:
+    """What a row of documents is known by: its id and a hash of its text, as rows that share an id may differ."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("version"))
+
+
+def _phrase_places(docs: DataFrame, items: DataFrame, width: int, slack: int, id_col: str, text_col: str, item_col: str, item_text_col: str) -> tuple[DataFrame, DataFrame]:
+    """For each document and phrase that occurs there: where it starts, ``exact`` and ``near``. And each document's number of words."""
+    item_type, id_type = items.schema[item_col].dataType.simpleString(), docs.schema[id_col].dataType.simpleString()
     tests = items.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))
     phrases = stored(tests.mapInArrow(_phrases(width), f"item {item_type}, phrase long, size long, offset long, term long").distinct(), "phrases")
 
     slots = phrases.select(F.col("term").bitwiseAND(SLOTS - 1).alias("slot")).distinct()
     wanted = np.zeros(SLOTS, bool)
     wanted[[r.slot for r in slots.collect()]] = True  # at most SLOTS numbers
-    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    index = stored(own.mapInArrow(_postings(spark.sparkContext.broadcast(wanted)), f"id {id_type}, term long, places array<int>"), "postings")
+    # The number keeps repeated rows apart. It is stored with the index and never worked out again.
+    row = F.struct(F.monotonically_increasing_id().alias("number"), _identity(id_col, text_col).alias("document"))
+    own = docs.select(row.alias("row"), F.col(text_col).cast("string").alias("text"))
+    kind = f"row struct<number:long,document:struct<id:{id_type},version:long>>"
+    index = stored(own.mapInArrow(_postings(docs.sparkSession.sparkContext.broadcast(wanted)), f"{kind}, term long, places array<int>"), "postings")
 
-    postings = index.where("term is not null")
+    postings = index.where("term is not null").select(F.col("row.number").alias("number"), "term", "places")
     uses = postings.groupBy("term").agg(F.sum(F.size("places")).alias("uses"))
-    phrase = Window.partitionBy("item", "phrase")
-    ranked = phrases.join(uses, "term", "left").withColumn("known", F.min(F.coalesce("uses", F.lit(0))).over(phrase))
-    ranked = ranked.where("known > 0").withColumn("rank", F.row_number().over(phrase.orderBy("uses", "offset")))
-    ranked = stored(ranked.select("item", "phrase", "size", "offset", "term", "rank"), "ranked-phrases")
-
-    def off_by(start: str) -> F.Column:
-        """How far the term's nearest place is from where the phrase has it."""
-        return F.array_min(F.transform("places", lambda p: F.abs(p - F.col(start) - F.col("offset"))))
-
-    first = ranked.where("rank = 1").join(postings, "term")
-    starts = first.select("item", "phrase", "size", "id", F.explode("places").alias("place"), "offset")
-    starts = starts.select("item", "phrase", "size", "id", (F.col("place") - F.col("offset")).alias("start"))
-
-    def confirmed(starts: DataFrame, terms: DataFrame) -> DataFrame:
-        """Adds how many of the terms are near their places, and how many exactly there."""
-        terms = terms.select(F.col("item").alias("own_item"), F.col("phrase").alias("own_phrase"), "offset", "term")
-        due = starts.join(terms, (F.col("phrase") == F.col("own_phrase")) & F.col("item").eqNullSafe(F.col("own_item")))
-        own_id = postings.withColumnRenamed("id", "own_id")
-        near = due.join(own_id, (due["term"] == own_id["term"]) & due["id"].eqNullSafe(own_id["own_id"]))
-        return near.select("item", "phrase", "size", "id", "start", off_by("start").alias("off")).where(F.col("off") <= slack)
-
-    second = confirmed(starts.where("size > 1"), ranked.where("rank = 2"))
-    rest = confirmed(second.where("size > 2").drop("off").distinct(), ranked.where("rank > 1"))
-    counted = rest.groupBy("item", "phrase", "size", "id", "start").agg(F.count("*").alias("near"), F.sum((F.col("off") == 0).cast("int")).alias("there"))
-    matches = (
-        starts.where("size = 1").select("id", "item", "start", "size", F.lit(True).alias("exact"))
-        .union(second.where("size = 2").select("id", "item", "start", "size", F.col("off") == 0))
-        .union(counted.where("near >= size - 1").select("id", "item", "start", "size", F.col("there") >= F.col("size") - 1))
-    )
-    words = index.where("term is null").select(F.col("id").alias(id_col), F.col("places")[0].cast("long").alias("n_words"))
-    return matches.withColumnsRenamed({"id": id_col, "item": item_col}), words
+    phrase = Window.partitionBy("phrase")
+    # A phrase's places are the same for all items that hold it.
+    terms = phrases.drop("item").distinct().groupBy("phrase", "size", "term").agg(F.sort_array(F.collect_list(F.col("offset").cast("int"))).alias("offsets"))
+    ranked = terms.join(uses, "term", "left").withColumns({"known": F.min(F.coalesce("uses", F.lit(0))).over(phrase), "terms": F.count("*").over(phrase)})
+    ranked = ranked.where("known > 0").withColumn("rank", F.row_number().over(phrase.orderBy("uses", "offsets")))
+    ranked = stored(ranked.select("phrase", "size", "terms", "offsets", "term", "rank"), "ranked-phrases")
+
+    found = ranked.join(postings, "term").select("phrase", "size", "terms", "number", "rank", F.struct("rank", "offsets", "places").alias("list"))
+    first, second = found.where("rank = 1"), found.where("rank = 2").select("phrase", "number", F.col("list").alias("other"))
+    both = first.join(second, ["phrase", "number"]).select("phrase", "size", "terms", "number", F.array("list", "other").alias("lists"))
+    places = "phrase long, size long, terms long, number long, exact array<int>, near array<int>, runs array<struct<start:long,end:long>>"
+    agreed = both.mapInArrow(_intersect(slack), places).where(F.size("near") > 0)
+    due = agreed.where("terms > 2").select("phrase", "number")
+
+    # A phrase has at most ``width`` terms, so at most as many lists come together.
+    lists = found.join(due, ["phrase", "number"]).groupBy("phrase", "size", "terms", "number").agg(F.sort_array(F.collect_list("list")).alias("lists"))
+    single = first.where("terms = 1").select("phrase", "size", "terms", "number", F.array("list").alias("lists"))
+    whole = lists.where(F.size("lists") == F.col("terms")).union(single).mapInArrow(_intersect(slack), places)
+    placed = whole.union(agreed.where("terms = 2")).where(F.size("near") > 0).drop("terms")
+
+    words = index.where("term is null").select("row.number", "row.document", F.col("places")[0].cast("long").alias("n_words"))
+    holders = phrases.select("item", "phrase").distinct()
+    return placed.join(holders, "phrase").drop("phrase"), words
+
+
+def find_contamination(
+    docs: DataFrame, items: DataFrame, width: int = 10, slack: int = 2,
+    id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+) -> DataFrame:
+    """Where phrases of test items occur in documents: ``id_col``, ``item_col``, ``start`` (a word's number), ``size`` and ``exact``.
+
+    Words are runs of letters and digits, in lower case (A-Z only). A phrase is ``width`` consecutive words
+    of an item, or a shorter item as a whole. A match that is not exact has its rarest term in place and every
+    other one within ``slack`` words of its place.
+
+    A null or empty text has no words and matches nothing; a text's length adds to the time in proportion. Rows that
+    share an id, which may be null, are matched each on its own. Without documents or items there is no match.
+    """
+    placed, words = _phrase_places(docs, items, width, slack, id_col, text_col, item_col, item_text_col)
+    each = placed.select("*", F.explode("near").alias("start")).join(words, "number")
+    exact = F.array_contains("exact", F.col("start"))
+    return each.select(F.col("document.id").alias(id_col), F.col("item").alias(item_col), "start", "size", exact.alias("exact"))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, width: int = 10, slack: int = 2) -> DataFrame:
     """A row for each of ``docs`` (``doc_id``, ``text``): its words, those inside exact matches, and the items.
 
     ``items`` has ``item_id`` and ``text``. ``item_ids`` is sorted as strings; ``n_near`` counts the items
-    that only match nearly. See ``find_contamination`` for words, phrases and nulls.
+    that only match nearly. See ``find_contamination`` for words, phrases, nulls and repeated ids.
     """
-    matches, words = find_contamination(docs, items, width, slack)
-    places = matches.where("exact").select("doc_id", F.explode(F.expr("sequence(start, start + size - 1)")).alias("place")).distinct()
-    hit = places.groupBy(F.col("doc_id").alias("hit_id")).agg(F.count("*").alias("n_hit"))
-    by_item = matches.groupBy("doc_id", "item_id").agg(F.max("exact").alias("exact"))
-    held = by_item.groupBy(F.col("doc_id").alias("item_doc")).agg(
-        F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item_id").cast("string")))).alias("item_ids"),
+    placed, words = _phrase_places(docs, items, width, slack, "doc_id", "text", "item_id", "text")
+    runs = placed.select("number", F.inline("runs")).distinct()
+    before = F.max("end").over(Window.partitionBy("number").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.greatest(F.col("end") - F.greatest("start", F.coalesce(before, F.lit(0))), F.lit(0))
+    hit = runs.select("number", fresh.alias("fresh")).groupBy("number").agg(F.sum("fresh").alias("n_hit"))
+    by_item = placed.groupBy("number", "item").agg(F.max(F.size("exact") > 0).alias("exact"))
+    held = by_item.groupBy("number").agg(
+        F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item").cast("string")))).alias("item_ids"),
         F.sum((~F.col("exact")).cast("int")).alias("n_near"),
     )
-    out = words.join(hit, words["doc_id"].eqNullSafe(hit["hit_id"]), "left").join(held, words["doc_id"].eqNullSafe(held["item_doc"]), "left")
+    out = words.join(hit, "number", "left").join(held, "number", "left")
     n_hit, none = F.coalesce("n_hit", F.lit(0)), F.array().cast("array<string>")
-    return out.select("doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"), F.coalesce("n_near", F.lit(0)).alias("n_near"), (n_hit > 0).alias("contaminated"))
+    return out.select(
+        F.col("document.id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"),
+        F.coalesce("n_near", F.lit(0)).alias("n_near"), (n_hit > 0).alias("contaminated"),
+    )
 
 
 def without_contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
-    """The rows of ``docs`` that hold no phrase of any item."""
-    matches, _ = find_contamination(docs, items, width, slack=0)
-    found = matches.where("exact").select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """The rows of ``docs`` (``doc_id``, ``text``) that hold no phrase of any item."""
+    placed, words = _phrase_places(docs, items, width, 0, "doc_id", "text", "item_id", "text")
+    found = placed.select("number").distinct().join(words, "number").select(F.col("document").alias("found")).distinct()
+    return docs.join(found, _identity("doc_id", "text") == F.col("found"), "left_anti")

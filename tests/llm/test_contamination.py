@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from profilekit.llm.contamination import contamination_report, find_contamination, without_contamination
 
@@ -53,7 +54,7 @@ def test_same_as_plain(spark):
 def test_near_matches_null_ids_and_no_rows(spark):
     tests = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
     docs = spark.createDataFrame([(None, "a b c d e f g h i j"), (1, "a b c d x e f g h i j"), (2, "j i h g f e d c b a")], "doc_id long, text string")
-    matches, _ = find_contamination(docs, tests)
+    matches = find_contamination(docs, tests)
     assert {(r.doc_id, r.exact) for r in matches.collect()} == {(None, True), (1, False)}
     assert contamination_report(docs.limit(0), tests).count() == 0
     assert {r.contaminated for r in contamination_report(docs, tests.limit(0)).collect()} == {False}
@@ -64,3 +65,22 @@ def test_items_without_an_id(spark):
     docs = spark.createDataFrame([(1, "x a b c d e f g h i j"), (2, "these two words"), (3, "one"), (4, "clean")], "doc_id long, text string")
     assert {r.doc_id: (r.n_hit, r.contaminated) for r in contamination_report(docs, tests).collect()} == {1: (10, True), 2: (2, True), 3: (1, True), 4: (0, False)}
     assert [r.doc_id for r in without_contamination(docs, tests).collect()] == [4]
+
+
+def test_rows_that_share_an_id_are_judged_each(spark):
+    tests = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
+    part, whole = "a b c d e f and more", "x a b c d e f g h i j"
+    docs = spark.createDataFrame([(1, part), (1, part), (2, part), (2, whole), (2, whole), (None, whole), (None, None)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in contamination_report(docs, tests).collect())
+    assert got == [(0, 0, 0), (0, 11, 10), (1, 8, 0), (1, 8, 0), (2, 8, 0), (2, 11, 10), (2, 11, 10)]
+    assert sorted((r.doc_id or 0, r.text or "") for r in without_contamination(docs, tests).collect()) == [(0, ""), (1, part), (1, part), (2, part)]
+
+
+def test_a_million_words_of_two_kinds(spark):
+    tests = spark.createDataFrame([(1, "the of " * 6), (2, "of of the the of of the the of of the")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "the of " * 500_000)], "doc_id long, text string")
+    contamination_report(docs.limit(0), tests).collect()
+    begin = time.monotonic()
+    found = contamination_report(docs, tests).first()
+    assert (found.n_words, found.n_hit, found.item_ids) == (1_000_000, 1_000_000, ["1"])
+    assert time.monotonic() - begin < 60
