@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from profilekit.llm.lines import drop_template_lines
 
 
@@ -50,3 +52,23 @@ def test_a_line_that_is_most_of_each_text_goes(spark):
     edited = [prose(12) for _ in range(10)]
     near = ["\n".join([*edited[:i % 10], edited[i % 10] + " " + prose(1), *edited[i % 10 + 1:]]) for i in range(60)]
     assert kept_lines(spark, [f"{x}\n{shared}" for x in texts] + near) == dict(enumerate(texts + near))
+
+
+@pytest.mark.parametrize("width", [8, 12, 20, 30, 60])
+def test_pages_that_are_mostly_boilerplate(spark, width):
+    rng = random.Random(width)
+    prose = lambda n: " ".join("".join(rng.choices("aeioulnrst", k=7)) for _ in range(n))
+    shared, texts = [prose(width) for _ in range(3)], [prose(25) for _ in range(60)]
+    copy = [prose(30) for _ in range(4)]
+    rows = ["\n".join([shared[0], text, *shared[1:]]) for text in texts] + ["\n".join([*copy, *shared])] * 40
+    assert kept_lines(spark, rows) == dict(enumerate(texts + ["\n".join(copy)] * 40))
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices("aeioulnrst", k=7)) for _ in range(n))
+    shared, texts = prose(9), [prose(20) for _ in range(30)]
+    rows = [(i // 2, f"{shared}\n{t}" if i % 2 else f"{t}\n{t[::-1]}", "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_lines string")
+    expected = sorted(t if i % 2 else f"{t}\n{t[::-1]}" for i, t in enumerate(texts))
+    assert sorted(r.text for r in drop_template_lines(docs).collect()) == expected
