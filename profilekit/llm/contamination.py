@@ -163,11 +163,12 @@ def _phrase_places(docs: DataFrame, items: DataFrame, width: int, slack: int, id
     first, second = found.where("rank = 1"), found.where("rank = 2").select("phrase", "number", F.col("list").alias("other"))
     both = first.join(second, ["phrase", "number"]).select("phrase", "size", "terms", "number", F.array("list", "other").alias("lists"))
     places = "phrase long, size long, terms long, number long, exact array<int>, near array<int>, runs array<struct<start:long,end:long>>"
-    agreed = both.mapInArrow(_intersect(slack), places).where(F.size("near") > 0)
+    agreed = stored(both.mapInArrow(_intersect(slack), places).where(F.size("near") > 0), "agreed-phrases")
     due = agreed.where("terms > 2").select("phrase", "number")
 
     # A phrase has at most ``width`` terms, so at most as many lists come together.
-    lists = found.join(due, ["phrase", "number"]).groupBy("phrase", "size", "terms", "number").agg(F.sort_array(F.collect_list("list")).alias("lists"))
+    lists = due.join(ranked, "phrase").join(postings, ["number", "term"]).groupBy("phrase", "size", "terms", "number")
+    lists = lists.agg(F.sort_array(F.collect_list(F.struct("rank", "offsets", "places"))).alias("lists"))
     single = first.where("terms = 1").select("phrase", "size", "terms", "number", F.array("list").alias("lists"))
     whole = lists.where(F.size("lists") == F.col("terms")).union(single).mapInArrow(_intersect(slack), places)
     placed = whole.union(agreed.where("terms = 2")).where(F.size("near") > 0).drop("terms")
