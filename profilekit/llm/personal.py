@@ -1,8 +1,8 @@
 """Personal data in texts: exact patterns, and further spans found by weak supervision.
 
-Emails, IP addresses, card and phone numbers follow fixed patterns. Other strings may be credentials or
-account numbers. Three labelers propose such strings and vote on all of them: by the string's own form, by
-telling words before it, and by the characters around it. No one knows the truth, so expectation-maximisation estimates from all
+Emails, IP addresses, card and phone numbers follow fixed patterns. Other strings may be credentials,
+account numbers or street addresses. Three labelers propose such strings and vote on all of them: by the string's
+own form, by telling words before it or a street's name in it, and by the characters around it. No one knows the truth, so expectation-maximisation estimates from all
 votes how reliable each labeler is; a classifier then learns the resulting probabilities.
 """
 
@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 from profilekit.llm.storage import stored
 
 #: The exact kinds, then those that the classifier decides on.
-KINDS = ("email", "ip", "card", "phone", "secret", "number")
+KINDS = ("email", "ip", "card", "phone", "secret", "number", "address")
 TELLING = ("account", "card", "iban", "key", "passport", "password", "passwd", "secret", "ssn", "token")
 
+#: Words that end, or in some languages begin, the name of a street.
+STREETS = ("Street", "St", "Road", "Rd", "Avenue", "Ave", "Lane", "Drive", "Boulevard", "Blvd", "Square", "Court", "Terrace", "Crescent", "Close", "Way")
+STREETS_FIRST = ("rue", "avenue", "boulevard", "place", "calle", "avenida", "plaza", "paseo")
+STREETS_JOINED = ("straße", "strasse", "str.", "gasse", "allee", "platz")
+
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
@@ -31,11 +36,17 @@ OTHER = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]{8,}")
 KEY = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Z]*+[0-9])[A-Z0-9]{16,}+(?![A-Za-z0-9_-])")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 FORM = re.compile(r"[0-9a-f]{24,}|[0-9A-F]{24,}|[0-9]{9,19}")
-WORD = re.compile("|".join(TELLING), re.IGNORECASE)
+WORD = re.compile(rf"(?<![A-Za-z])(?:{'|'.join(TELLING)})", re.IGNORECASE)
+NAME = r"[^\W\d_][\w'-]{0,30}"
+ADDRESS = re.compile(
+    rf"(?<!\w)(?:[0-9]{{1,5}}[A-Za-z]? (?:(?=[^\W\d_a-z]){NAME} ){{1,3}}(?:{'|'.join(STREETS)})(?!\w)"
+    rf"|[0-9]{{1,5}},? (?:{'|'.join(STREETS_FIRST)}) {NAME}(?: {NAME})?"
+    rf"|(?=[^\W\d_a-z])[^\W\d_]{{1,30}}?(?:{'|'.join(map(re.escape, STREETS_JOINED))}) [0-9]{{1,5}}[a-z]?(?!\w))"
+)
 #: What may stand between a telling word and its value, with the sign that announces one.
 LINK = re.compile(r"(?:s|[ _-]?(?:no|nr|number|id|code))?(?![A-Za-z0-9])\.?[\"']?[ \t]{0,4}([:=]|is\b|)[ \t]{0,4}", re.IGNORECASE)
-VALUE = re.compile(r"\"([^\"\n]{4,128})\"|'([^'\n]{4,128})'|([^\s\"'<>]{4,128}+)(?![^\s\"'<>])")
-QUOTED = re.compile(r"[=:][ \t]{0,4}([\"'])([^\s\"']{6,128})\1")
+VALUE = re.compile(r"\"([^\"\n]{4,4096})\"|'([^'\n]{4,4096})'|([^\s\"'<>]{4,4096}+)(?![^\s\"'<>])")
+QUOTED = re.compile(r"[=:][ \t]{0,4}([\"'])([^\s\"']{6,4096})\1")
 
 SPAN = "struct<kind:int,start:int,end:int>"
 TRAITS = ["form", "telling", "around", "length", "digits"]
@@ -107,18 +118,19 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[i
     for _, start, end in known:
         taken[start:end] = b"\1" * (end - start)
     quoted = (m.span(2) for m in QUOTED.finditer(text) if any(c.isdigit() for c in m[2]))
-    proposed = [(1, _ibans(text)), (1, (m.span() for m in KEY.finditer(text))), (0, _told(text)), (0, quoted), (-1, (m.span() for m in OTHER.finditer(text)))]
-    for vote, (start, end) in ((vote, span) for vote, spans in proposed for span in spans):
+    proposed = [(1, (m.span() for m in ADDRESS.finditer(text))), (1, _ibans(text)), (1, (m.span() for m in KEY.finditer(text))), (0, _told(text)), (0, quoted), (-1, (m.span() for m in OTHER.finditer(text)))]
+    for place, vote, (start, end) in ((k, vote, span) for k, (vote, spans) in enumerate(proposed) for span in spans):
+        street = place == 0
         if 1 in taken[start:end]:
             continue
         taken[start:end] = b"\1" * (end - start)
         own = text[start:end]
         digits = sum(c.isdigit() for c in own)
-        before = text[max(0, start - 24) : start]
+        told = WORD.search(text, max(0, start - 24), start)
         form = 1 if vote > 0 or FORM.fullmatch(own) else vote if digits < 3 else 0
-        around = before.rstrip(" ")[-1:]
+        around = text[max(0, start - 24) : start].rstrip(" ")[-1:]
         yield (
-            4 if digits < len(own) else 5, start, end, form, int(bool(WORD.search(before))),
+            6 if street else 4 if digits < len(own) else 5, start, end, form, int(bool(told) or street),
             1 if around and around in "=:\"'" else -1 if around and around in "/?&" else 0, min((end - start) // 8, 7), 10 * digits // len(own),
         )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from profilekit.llm.urls import judge_urls
@@ -37,3 +39,16 @@ def test_a_repeated_url_does_not_fill_the_sample(spark):
     more = spark.createDataFrame([(1000 + i, often) for i in range(200)] + new, "page_id long, url string")
     got = {r.page_id: r.verdict for r in judge_urls(pages.union(more), sample=60).collect()}
     assert (got[900], got[901]) == ("block", "allow")
+
+
+def test_lexical_features_decide_where_suffixes_say_nothing(spark):
+    """Made-up hosts: blocked pages have long numbers and parameters in their URLs, allowed ones do not."""
+    rng = random.Random(3)
+    bad = lambda host: f"http://{host}/x{rng.randint(10**9, 10**10)}?a={rng.randint(10**7, 10**8)}&b={rng.randint(10**7, 10**8)}"
+    good = lambda host: f"http://{host}/{rng.choice(['news', 'about', 'help'])}/{''.join(rng.choices('abcdef', k=rng.randint(5, 12)))}"
+    rules = [("block", "spam.com", "/"), ("allow", "fine.org", "/")]
+    known = [bad("spam.com") for _ in range(200)] + [good("fine.org") for _ in range(200)]
+    others = [(bad("fair.com"), "block"), (good("fair.com"), "allow"), (bad("fair.org"), "block"), (good("fair.org"), "allow"), (good("new.info"), "allow")]
+    pages = spark.createDataFrame(list(enumerate([*known, *(u for u, _ in others)])), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert [got[len(known) + i] for i in range(len(others))] == [v for _, v in others]
