@@ -29,12 +29,12 @@ from profilekit.plans.profile import CHECKPOINT_TABLE, PROFILE_TABLE
 from profilekit.plans.publish import full_refresh
 from profilekit.session import local_session, work_dir
 from profilekit.sources.tables import load_database_sources
-from profilekit.streaming import sessions
+from profilekit.streaming import alerts, sessions
 from profilekit.streaming import settings as streaming
 
 JOBS = {
     name: getattr(module, name)
-    for module in (jobs, quality, refresh, approx, incremental, calibration, columns, fleet, history, makers, sessions, streaming)
+    for module in (jobs, quality, refresh, approx, incremental, calibration, columns, fleet, history, makers, alerts, sessions, streaming)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))

@@ -20,6 +20,9 @@ proportional to the device count, not to the stream's whole history.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +69,20 @@ def _batch_writer(root: str):
     return write
 
 
+@contextmanager
+def with_state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; a stream takes a copy of the session's settings."""
+    previous = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, previous)
+
+
 def run_settings_stream(
     spark: SparkSession,
     source: str,
@@ -86,15 +103,8 @@ def run_settings_stream(
         .foreachBatch(_batch_writer(root))
         .trigger(availableNow=True)
     )
-    previous = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        query = writer.start()  # takes a copy of the session's settings
-    finally:
-        if previous is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, previous)
+    with with_state_on_disk(spark):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
