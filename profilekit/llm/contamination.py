@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit.llm.storage import stored
-from profilekit.llm.words import BASES, LOWER, NOT_ALPHANUMERIC, U64, find_words, pieces, sequence_hash
+from profilekit.llm.words import BASES, LOWER, NOT_ALPHANUMERIC, SMALL_PIECE_BYTES, U64, find_words, pieces, sequence_hash
 
 #: Slots of the table that says which terms the test items hold; of a fixed size whatever their number.
 SLOTS = 1 << 20
@@ -26,7 +26,7 @@ def _phrases(width: int):
     """Rows for the terms of each phrase, which is named by a hash: ``width`` words in a row, or all of an item that has fewer."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in pieces(batches, "text"):
+        for batch, texts in pieces(batches, "text", SMALL_PIECE_BYTES):
             words = find_words([x.translate(LOWER) for x in texts], NOT_ALPHANUMERIC)
             n = np.diff(words.first)
             phrases = np.where(n > 0, np.maximum(n - width + 1, 1), 0)
@@ -53,7 +53,7 @@ def _postings(wanted):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = wanted.value
-        for batch, texts in pieces(batches, "text"):
+        for batch, texts in pieces(batches, "text", SMALL_PIECE_BYTES):
             words = find_words([x.translate(LOWER) for x in texts], NOT_ALPHANUMERIC)
             names = words.names()
             found = np.flatnonzero(slots[names & U64(SLOTS - 1)])

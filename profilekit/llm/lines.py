@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilekit.llm.storage import stored
-from profilekit.llm.words import BASES, U64, WHITE_SPACE, Words, find_words, mix, pieces
+from profilekit.llm.words import BASES, SMALL_PIECE_BYTES, U64, WHITE_SPACE, Words, find_words, mix, pieces
 
 DIGIT = np.zeros(256, bool)
 DIGIT[48:58] = True
@@ -62,7 +62,7 @@ def _leaves(depth: int, least_words: int):
     """Rows for lines: the leaf they reach, and a sketch: three least hashes of three words in a row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in pieces(batches, "text"):
+        for batch, texts in pieces(batches, "text", SMALL_PIECE_BYTES):
             words = find_words(texts, WHITE_SPACE)
             if not len(words.starts):
                 continue
@@ -104,7 +104,7 @@ def _fields(depth: int, least_words: int, least_own: int):
     """The chosen lines with the names of their words and the least hashes of the text around them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in pieces(batches, "text"):
+        for batch, texts in pieces(batches, "text", SMALL_PIECE_BYTES):
             words = find_words(texts, WHITE_SPACE)
             if not len(words.starts):
                 continue

@@ -11,10 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Text bytes that are worked on at a time; bounds a task's memory whatever the batch size.
 PIECE_BYTES = 4_000_000
+#: The same for work that gains nothing from larger pieces.
+SMALL_PIECE_BYTES = 1_000_000
 #: Words longer than this are hashed one by one.
 LONG_WORD = 256
 
@@ -125,11 +128,11 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cuts batches into pieces of about ``size`` text bytes, each with its texts; never splits a text."""
     for batch in batches:
-        texts = text_bytes(batch.column(column))
-        ends = np.cumsum([len(x) for x in texts])
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
-        while at < len(texts):
+        while at < len(ends):
             base = int(ends[at - 1]) if at else 0
             to = max(at + 1, int(np.searchsorted(ends, base + size, "right")))
-            yield batch.slice(at, to - at), texts[at:to]
+            part = batch.slice(at, to - at)
+            yield part, text_bytes(part.column(column))
             at = to
