@@ -24,7 +24,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from profilekit.plans import approx, calibration, columns, fleet, history, incremental, jobs, makers, quality, refresh
+from profilekit.plans import approx, calibration, columns, customers, fleet, history, incremental, jobs, makers, quality, refresh
 from profilekit.plans.profile import CHECKPOINT_TABLE, PROFILE_TABLE
 from profilekit.plans.publish import full_refresh
 from profilekit.session import local_session, work_dir
@@ -34,7 +34,7 @@ from profilekit.streaming import settings as streaming
 
 JOBS = {
     name: getattr(module, name)
-    for module in (jobs, quality, refresh, approx, incremental, calibration, columns, fleet, history, makers, alerts, sessions, streaming)
+    for module in (jobs, quality, refresh, approx, incremental, calibration, columns, customers, fleet, history, makers, alerts, sessions, streaming)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))
