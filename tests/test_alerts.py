@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from profilekit.streaming.alerts import run_alert_stream
+import random
+
+from profilekit.streaming.alerts import run_alert_stream, threshold_steps
 from tests.tables import table, utc
 
 
@@ -19,3 +21,29 @@ def test_each_change_raises_one_alert(spark, scratch):
         for _ in range(2):  # a run without new rows raises nothing
             run_alert_stream(spark, f"{scratch}/in/*", f"{scratch}/state")
         assert alerts() == expected[k]
+
+
+def test_states_last_through_snapshots(spark, scratch):
+    rng = random.Random(4)
+    state, expected = {}, []
+    for k in range(5):
+        rows = [(rng.choice([None, "", "a", "b"]), rng.randint(1, 5) + 4 * k, rng.randint(1, 3)) for _ in range(8)]
+        settings = [{"uniqueid": d, "updated_at": utc(2024, 1, day), "algo_params": f'{{"overallThreshold":{value}}}'} for d, day, value in rows]
+        table(spark, "vehicle_algo_details", settings).coalesce(1).write.parquet(f"{scratch}/in/{k}")
+        run_alert_stream(spark, f"{scratch}/in/*", f"{scratch}/state", compact_every=2)
+        for device, day, value in sorted(rows, key=lambda r: r[1:]):
+            at, previous = state.get(device, (0, None))
+            if day > at:
+                expected += [(str(device), day, previous, value)] if previous not in (None, value) else []
+                state[device] = day, value
+    alerts = spark.read.parquet(f"{scratch}/state/alerts").collect()
+    assert sorted((str(r.uniqueid), r.changed_at.day, r.previous, r.threshold) for r in alerts) == sorted(expected)
+
+
+def test_all_devices_share_one_sort(spark):
+    new = spark.createDataFrame([("a", 1, None, 5.0), ("b", 2, 1, 7.0)], "uniqueid string, at long, created long, threshold double")
+    known = new.drop("created")
+    plan = threshold_steps(new, known)._jdf.queryExecution().sparkPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+    plan = threshold_steps(new, known)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
