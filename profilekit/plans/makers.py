@@ -54,9 +54,13 @@ def near_names(names: DataFrame) -> DataFrame:
 
 def maker_near_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of maker names a typo or two apart, how many vehicles have each, and whether the maker rules agree on them."""
-    names = read_table(spark, source_dir, "entities").groupBy("makerDescription").count()
-    names = names.groupBy(maker_tokens(F.col("makerDescription")).alias("name")).agg(F.sum("count").alias("vehicles"))
-    makers = names.withColumn("maker", scrub_placeholder(canonical_from_tokens(F.col("name")))).where(F.col("maker").isNotNull())
+    # Spark moves conditions on grouping keys below the grouping, but not those on aggregates. So the spelling and the
+    # maker are aggregates: the rules then run once for each spelling or name, not for every vehicle.
+    spelling = F.col("makerDescription")
+    names = read_table(spark, source_dir, "entities").groupBy(spelling).agg(F.first(spelling).alias("spelling"), F.count(F.lit(1)).alias("count"))
+    names = names.groupBy(maker_tokens(F.col("spelling")).alias("name")).agg(F.sum("count").alias("vehicles"))
+    maker = F.first(canonical_from_tokens(F.col("name"))).alias("maker")
+    makers = names.groupBy("name", "vehicles").agg(maker).where(scrub_placeholder(F.col("maker")).isNotNull())
     side = lambda s: makers.select(F.col("name").alias(f"name_{s}"), F.col("vehicles").alias(f"vehicles_{s}"), F.col("maker").alias(f"maker_{s}"))
     found = near_names(makers.select("name")).join(side("a"), "name_a").join(side("b"), "name_b")
     return found.select("name_a", "name_b", "edits", "vehicles_a", "vehicles_b", (F.col("maker_a") == F.col("maker_b")).alias("same_maker"))

@@ -16,7 +16,7 @@ from profilekit.operators.timeline import with_neighbours
 from profilekit.plans import columns
 from profilekit.plans import profile as P
 from profilekit.plans.calibration import check_curves
-from profilekit.plans.makers import near_names
+from profilekit.plans.makers import maker_near_spellings, near_names
 from profilekit.plans.publish import full_refresh
 from profilekit.plans.refresh import refresh_tables
 from profilekit.sources import read_table
@@ -101,6 +101,16 @@ def test_near_names_as_by_brute_force(spark):
     assert set(got) == expected and len(got) == len(expected)
 
 
+def test_maker_rules_run_once_for_each_spelling(spark, scratch):
+    makers = ["TATA", "Tata Motors", "tatra", None, "none", "Volvo", "Volvoo"]
+    table(spark, "entities", [{"entityId": k, "makerDescription": m} for k, m in enumerate(makers)]).write.parquet(f"{scratch}/entities.parquet")
+    found = maker_near_spellings(spark, scratch)
+    assert {tuple(r) for r in found.collect()} == {("tata", "tatra", 1, 2, 1, True), ("volvo", "volvoo", 1, 1, 1, True)}
+    # Conditions on single vehicles would name the table's column.
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "makerDescription" in line]
+
+
 def test_column_dependencies_as_by_brute_force(spark):
     rng = random.Random(3)
     rows = []
