@@ -52,24 +52,57 @@ def profile_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return column_drift(*(spark.read.parquet(table_path(source_dir, f"vehicle_profile_{x}")).drop(*STAMPS) for x in ("earlier", "later")))
 
 
+# One in so many values of a column, and one in so many rows, show most columns that it doesn't determine.
+FIRST_LOOK = 64
+
+
+def _not_constant(cells: DataFrame, width: int) -> dict[int, set[int]]:
+    """For each column ``k`` of ``cells``, the columns with two hashes in ``all`` beside one ``value``."""
+    ends = [f(F.col("all")[i]).alias(f"{name}{i}") for i in range(width) for name, f in (("least", F.min), ("most", F.max))]
+    groups = cells.groupBy("k", "value").agg(*ends)
+    broken = F.array(*(F.bool_or(F.col(f"least{i}") != F.col(f"most{i}")) for i in range(width)))
+    return {r.k: {i for i, b in enumerate(r.broken) if b} for r in groups.groupBy("k").agg(broken.alias("broken")).collect()}
+
+
+def group_digests(hashed: DataFrame, others: dict[int, list[int]]) -> DataFrame:
+    """For each value of each column ``k`` of ``others``: its rows, and the least and greatest hash over ``others[k]`` in them.
+
+    ``hashed`` has the hashes of a row's columns as the array ``all``.
+    """
+    one = [F.struct(F.lit(k).alias("k"), F.col("all")[k].alias("value"), F.xxhash64(*(F.col("all")[i] for i in those)).alias("rest")) for k, those in others.items()]
+    cells = hashed.select(F.inline(F.array(*one)))
+    return cells.groupBy("k", "value").agg(F.count(F.lit(1)).alias("n"), F.min("rest").alias("least"), F.max("rest").alias("most"))
+
+
 def column_dependencies(rows: DataFrame) -> DataFrame:
     """Pairs of columns of which the first determines the second, with how many of its values repeat.
 
-    Each column divides the rows into groups of equal values. It determines the columns that are constant in
-    each group: whose least and greatest value hash are the same. Groups are combined before the shuffle, so
-    a value that most rows have is no burden. Values are told apart by 64-bit hashes.
+    Each column divides the rows into groups of equal values, and determines the columns that are constant in each
+    group. A first look at some groups and rows rules out most pairs. Then all rows are read: a column determines
+    all that are left for it if one hash over these is constant in each group. The few groups where it isn't
+    show which columns to rule out. So a group takes a few numbers, not two for each column. Groups are combined
+    before the shuffle, so a value that most rows have is no burden. Values are told apart by 64-bit hashes.
     """
     columns = rows.columns
+    width = range(len(columns))
     # A null's hash is the seed, which a text may have too; so texts get a letter in front.
     hashed = rows.select(F.array(*(F.xxhash64(F.concat(F.lit("="), _exact_text(rows, c))) for c in columns)).alias("all"))
-    hashed = hashed.select("all", F.posexplode("all").alias("k", "value"))
-    ends = [f(F.col("all")[i]).alias(f"{name}{i}") for i in range(len(columns)) for name, f in (("least", F.min), ("most", F.max))]
-    groups = hashed.groupBy("k", "value").agg(F.count(F.lit(1)).alias("n"), *ends)
-    same = F.array(*(F.bool_and(F.col(f"least{i}") == F.col(f"most{i}")) for i in range(len(columns))))
-    found = groups.groupBy("k").agg(F.count_if(F.col("n") > 1).alias("repeated_values"), same.alias("same"))
-    pairs = found.select("k", "repeated_values", F.posexplode("same").alias("other", "holds")).where("holds and k != other")
-    name = F.array(*map(F.lit, columns))
-    return pairs.select(name[F.col("k")].alias("determinant"), name[F.col("other")].alias("dependent"), "repeated_values")
+    cells = hashed.select("all", F.posexplode("all").alias("k", "value"))
+    some = lambda c: F.pmod(F.xxhash64(c), F.lit(FIRST_LOOK)) == 0
+    ruled_out = _not_constant(cells.where(some("value") | some("all")), len(columns))
+    left = {k: [i for i in width if i != k and i not in ruled_out.get(k, ())] for k in width}
+
+    pairs = []
+    if asked := {k: those for k, those in left.items() if those}:
+        differs = F.col("least") != F.col("most")
+        found = group_digests(hashed, asked).groupBy("k").agg(F.count_if(F.col("n") > 1).alias("repeated_values"), F.bool_or(differs).alias("differs")).collect()
+        if again := [r.k for r in found if r.differs]:
+            # A pair that the first look missed fails in few groups.
+            failing = group_digests(hashed, {k: left[k] for k in again}).where(differs).select("k", "value")
+            ruled_out = _not_constant(cells.where(F.col("k").isin(again)).join(F.broadcast(failing), ["k", "value"]), len(columns))
+            left |= {k: [i for i in left[k] if i not in ruled_out[k]] for k in again}
+        pairs = [(columns[r.k], columns[i], r.repeated_values) for r in found for i in left[r.k]]
+    return rows.sparkSession.createDataFrame(pairs, "determinant string, dependent string, repeated_values long")
 
 
 def profile_column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
